@@ -18,7 +18,7 @@ from munistat.functions.codes import (
     municipality_code,
     parse_count,
 )
-from munistat.functions.geometry import planar_area, shape_counts, to_multipolygon, wkb_multipolygon
+from munistat.functions.geometry import planar_area, shape_counts, to_multipolygon, with_wkb
 
 __all__ = [
     "INDICATORS",
@@ -31,5 +31,5 @@ __all__ = [
     "planar_area",
     "shape_counts",
     "to_multipolygon",
-    "wkb_multipolygon",
+    "with_wkb",
 ]

@@ -56,7 +56,13 @@ def is_census_member(member: Column) -> Column:
 
 
 def census_members(df: DataFrame, member_col: str = "member") -> DataFrame:
-    """Keep the rows of the 19 community members, duplicates included."""
+    """Keep the rows of the 19 community members, duplicates included.
+
+    A table without the member column is an already loaded census table and
+    passes through whole.
+    """
+    if member_col not in df.columns:
+        return df
     return df.where(is_census_member(F.col(member_col)))
 
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munistat.functions.codes import census_members, is_bad_count, municipality_code, try_count
+from munistat.functions.codes import INDICATORS, census_members, is_bad_count, municipality_code, try_count
 from munistat.functions.geometry import AREA_SCALE, planar_area
 
 # Layer date of the boundary vintage that matches the 2011 census.
@@ -192,3 +192,39 @@ def section_boundary_join(census: DataFrame, boundaries: DataFrame, vintage: str
     bounds = boundaries_of(boundaries, vintage).select("id_ine", "rotulo", "st_area_sh")
     joined = keyed.join(bounds, keyed[KEY] == bounds["id_ine"], "inner")
     return joined.select("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY, "id_ine", "rotulo", "st_area_sh")
+
+
+def population_density(stats: DataFrame, province: int) -> DataFrame:
+    """Density rows of one province from the municipal totals (a filter pushed to the scan)."""
+    rows = stats.where(F.col("prov_id") == F.lit(province))
+    return with_density(rows.select("muni_id", "muni_name", "total_pop", "st_area_sh"))
+
+
+def indicator_totals(census: DataFrame, boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
+    """Every indicator summed per matched municipality: the full municipal indicator table.
+
+    A malformed count in a matched row fails the job.
+    """
+    m = matched_totals(census, boundaries, INDICATORS, vintage, ())
+    return m.select("prov_id", "muni_id", *INDICATORS)
+
+
+def indicators_long(wide: DataFrame, codes: DataFrame) -> DataFrame:
+    """Indicator totals unpivoted to one row per municipality and indicator, with descriptions.
+
+    Description codes are matched ignoring case and surrounding spaces. Only
+    codes naming one of the 36 indicator columns are kept and each keeps one
+    description, so the broadcast side holds at most 36 rows whatever the
+    sheet contains; codes without a census column add no rows.
+    """
+    code = F.lower(F.trim(F.col("code")))
+    sheet = (
+        codes.select(code.alias("indicator"), F.trim(F.col("description")).alias("description"))
+        .where(F.col("indicator").isin(INDICATORS))
+        .groupBy("indicator")
+        .agg(F.min("description").alias("description"))
+    )
+    long = wide.unpivot(["muni_id"], INDICATORS, "indicator", "value")
+    return long.join(F.broadcast(sheet), "indicator", "left").select(
+        "muni_id", "indicator", F.col("value").cast("long").alias("value"), "description"
+    )
