@@ -42,12 +42,12 @@ def unique_key_check(boundaries: DataFrame, keys: tuple[str, ...] = ("vintage",
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def promote_polygons(boundaries: DataFrame) -> DataFrame:
-    """A layer read as single Polygons (its first part) promoted back to MultiPolygons.
+def promote_polygons(layer: DataFrame, polygon: str = "polygon", multipolygon: str = "multipolygon") -> DataFrame:
+    """A layer of mixed single Polygons and MultiPolygons as one MultiPolygon ``geom`` column.
 
-    Features with more than one part keep their MultiPolygon unchanged;
-    points and ring order are never touched.
+    Each row carries its shape in ``polygon`` or ``multipolygon``; a
+    MultiPolygon passes through unchanged, a Polygon becomes a one-part
+    MultiPolygon and NULL stays NULL. Points and ring order are never touched.
     """
-    polygon = F.get(F.col("geom"), 0)
-    is_multi = F.size(F.col("geom")) > 1
-    return boundaries.select("feature_id", to_multipolygon(polygon, is_multi).alias("geom"))
+    geom = to_multipolygon(F.col(polygon), F.col(multipolygon)).alias("geom")
+    return layer.select(*[c for c in layer.columns if c not in (polygon, multipolygon)], geom)

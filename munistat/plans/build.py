@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from munistat.functions.geometry import AREA_SCALE
 from munistat.operators import census as census_ops
 from munistat.operators import municipal, provinces
+from munistat.plans import loads
 from munistat.sources import tables
 from munistat.sources.tables import TableStore, as_store
 
@@ -74,22 +75,50 @@ def build_from_tables(
     """Stores the census and boundary tables, rebuilds ``census_stats`` and answers both questions.
 
     ``census`` is the loaded census table (sample-header columns, no
-    ``member``); ``boundaries`` one boundary layer (``vintage`` added when
-    missing). Every table is written in overwrite mode and ``census_stats`` is
-    always rebuilt from the freshly written tables, so a rerun (also after a
-    stop part way) leaves the same tables and answers.
+    ``member``); ``boundaries`` one boundary layer. Every table is written in
+    overwrite mode and ``census_stats`` is always rebuilt from the freshly
+    written tables, so a rerun (also after a stop part way) leaves the same
+    tables and answers.
     """
-    from pyspark.sql import functions as F
-
     spark = census.sparkSession
     store.overwrite(census, CENSUS_TABLE)
-    if "vintage" not in boundaries.columns:
-        boundaries = boundaries.withColumn("vintage", F.lit(vintage))
     store.overwrite(boundaries, BOUNDARY_TABLE)
     census_t = store.read(spark, CENSUS_TABLE)
-    bounds_t = store.read(spark, BOUNDARY_TABLE)
-    census_rows = census_ops.row_count(census_t).first()["cnt"]
-    stats = store_census_stats(census_t, bounds_t, store)
+    rows = census_ops.row_count(census_t).first()["cnt"]
+    return _answer(census_t, store.read(spark, BOUNDARY_TABLE), rows, store, province, n, vintage)
+
+
+def full_build(
+    spark: SparkSession,
+    census_archive: str,
+    boundary_archive: str,
+    store: TableStore | str | None = None,
+    province: int = 28,
+    n: int = provinces.TOP_N,
+    vintage: str = municipal.CENSUS_VINTAGE,
+) -> BuildResult:
+    """The whole run from the two archives.
+
+    Loads the census members and the boundary layer of ``vintage`` into
+    their tables, reports the census row count, rebuilds and validates
+    ``census_stats`` from the stored tables, and answers the density question
+    for ``province`` and the top-``n`` university question. Each step
+    overwrites its table, so a rerun after a stop part way ends in the same
+    state.
+    """
+    target = as_store(spark, store)
+    census_t, rows = loads.load_census_archive(spark, census_archive, target, name=CENSUS_TABLE)
+    bounds_t = loads.load_boundary_layer(spark, boundary_archive, target, vintage, name=BOUNDARY_TABLE)
+    return _answer(census_t, bounds_t, rows, target, province, n, vintage)
+
+
+def _answer(
+    census_t: DataFrame, bounds_t: DataFrame, rows: int, store: TableStore, province: int, n: int, vintage: str
+) -> BuildResult:
+    from pyspark.sql import functions as F
+
+    layer = bounds_t if "vintage" in bounds_t.columns else bounds_t.withColumn("vintage", F.lit(vintage))
+    stats = store_census_stats(census_t, layer, store)
     density = municipal.population_density(stats, province)
     top = provinces.top_provinces(provinces.province_rollup(stats), n)
-    return BuildResult(census_rows, census_t, bounds_t, stats, density, top)
+    return BuildResult(rows, census_t, bounds_t, stats, density, top)
