@@ -51,9 +51,8 @@ wide AS (
     JOIN boundaries b ON b.vintage = '20110101' AND b.id_ine = k.muni_key
 ),
 long AS (
-    UNPIVOT INCLUDE NULLS wide ON t1_1, t2_1, t2_2, t3_1, t3_2, t3_3, t4_1, t4_2, t4_3, t5_1, t5_2, t5_3, t5_4, t6_1, t6_2, t6_3, t6_4, t7_1, t7_2, t7_3, t8_1, t9_1, t10_1, t10_2, t10_3, t10_4, t11_1, t12_1, t12_2, t12_3, t12_4, t12_5, t13_1, t13_2, t13_3, t13_4 INTO NAME indicator VALUE value
+    SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR indicator IN (t1_1, t2_1, t2_2, t3_1, t3_2, t3_3, t4_1, t4_2, t4_3, t5_1, t5_2, t5_3, t5_4, t6_1, t6_2, t6_3, t6_4, t7_1, t7_2, t7_3, t8_1, t9_1, t10_1, t10_2, t10_3, t10_4, t11_1, t12_1, t12_2, t12_3, t12_4, t12_5, t13_1, t13_2, t13_3, t13_4))
 )
-SELECT l.muni_id, l.indicator, l.value, trim(c.description, ' 	
-') AS description
+SELECT l.muni_id, l.indicator, l.value, regexp_replace(c.description, '^\s+|\s+$', '', 'g') AS description
 FROM long l
 LEFT JOIN indicator_codes c ON lower(c.code) = l.indicator
