@@ -13,7 +13,8 @@ points AS (
 ),
 edges AS (
     SELECT feature_id, p, r,
-           pt.x * lead(pt.y) OVER w - lead(pt.x) OVER w * pt.y AS cross_term
+           (pt.x - first_value(pt.x) OVER w) * (lead(pt.y) OVER w - first_value(pt.y) OVER w)
+           - (lead(pt.x) OVER w - first_value(pt.x) OVER w) * (pt.y - first_value(pt.y) OVER w) AS cross_term
     FROM points
     WINDOW w AS (PARTITION BY feature_id, p, r ORDER BY i)
 ),

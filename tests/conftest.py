@@ -60,19 +60,33 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, expected: list[tuple]) -> None:
@@ -80,4 +94,4 @@ def assert_same_rows(df, expected: list[tuple]) -> None:
     want = normalized(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
