@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munistat.operators import municipal, provinces
+from munistat.operators.census import repeated_section_rows
 from munistat.plans import build
 from munistat.sources.tables import TableStore
 
@@ -82,3 +83,23 @@ def test_other_vintages_and_members_are_ignored(spark):
     bounds = _bounds(spark, [(1, "20110101", "01001", "A", 1.0, SQUARE), (2, "20120101", "01001", "A", 1.0, SQUARE)])
     rows = municipal.municipality_rollup(census, bounds).where(F.col("muni_id") == 1001).collect()
     assert [(r["total_pop"], r["ed_uni_pop"]) for r in rows] == [(3, 1)]
+
+
+def test_repeated_rows_are_exact_with_and_without_the_broadcast(spark):
+    rows = [
+        (M1, "01", "01", "001", "01", "001", "5", None),
+        (M1, "01", "01", "001", "01", "001", "5", None),
+        (M1, "01", "01", "001", "01", "001", "5", ""),
+        (M1, "01", "01", "1", "01", "001", "5", None),
+        ("C2011_ccaa02_Indicadores.csv", "01", "01", "001", "01", "001", "5", None),
+        ("C2011_ccaa02_Indicadores.csv", "02", None, None, None, None, None, None),
+        ("C2011_ccaa02_Indicadores.csv", "02", None, None, None, None, None, None),
+        ("C2011_ccaa02_Indicadores.csv", "02", None, None, None, None, None, None),
+        ("C2011_ccaa02_Indicadores - copia.csv", "02", None, None, None, None, None, None),
+        ("C2011_ccaa02_Indicadores - copia.csv", "02", None, None, None, None, None, None),
+    ]
+    census = _census(spark, rows)
+    want = [(M1, "01", "001", 2), ("C2011_ccaa02_Indicadores.csv", None, None, 3)]
+    for bound in (1_000_000, 0):
+        got = repeated_section_rows(census, broadcast_rows=bound).collect()
+        assert sorted((r["member"], r["cpro"], r["cmun"], r["copies"]) for r in got) == sorted(want, key=repr)
