@@ -209,6 +209,11 @@ def indicator_totals(census: DataFrame, boundaries: DataFrame, vintage: str = CE
     return m.select("prov_id", "muni_id", *INDICATORS)
 
 
+def _strip(c: Column) -> Column:
+    """Text without surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def indicators_long(wide: DataFrame, codes: DataFrame) -> DataFrame:
     """Indicator totals unpivoted to one row per municipality and indicator, with descriptions.
 
@@ -217,9 +222,9 @@ def indicators_long(wide: DataFrame, codes: DataFrame) -> DataFrame:
     description, so the broadcast side holds at most 36 rows whatever the
     sheet contains; codes without a census column add no rows.
     """
-    code = F.lower(F.trim(F.col("code")))
+    code = F.lower(_strip(F.col("code")))
     sheet = (
-        codes.select(code.alias("indicator"), F.trim(F.col("description")).alias("description"))
+        codes.select(code.alias("indicator"), _strip(F.col("description")).alias("description"))
         .where(F.col("indicator").isin(INDICATORS))
         .groupBy("indicator")
         .agg(F.min("description").alias("description"))
