@@ -82,7 +82,11 @@ class TableStore:
         """
         spark = df.sparkSession
         staging = self.path(f"_staging_{name}_{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(staging)
+        try:
+            df.write.mode("errorifexists").parquet(staging)
+        except Exception:
+            _remove_own_folder(spark, staging)
+            raise
         staged = spark.read.parquet(staging)
         repeated = (
             staged.select(key)
