@@ -142,6 +142,12 @@ def top_provinces_named(spark: SparkSession, tables_dir: str, n: int = provinces
     return provinces.with_province_names(top, tables.provinces(spark, tables_dir))
 
 
+def community_share_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every autonomous community ranked by its share of university graduates."""
+    totals = provinces.community_rollup(province_rollup(spark, tables_dir), tables.provinces(spark, tables_dir))
+    return provinces.community_share_rank(totals)
+
+
 def unmatched_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census rows without a 2011 boundary, per member and code."""
     return municipal.unmatched_sections(*_inputs(spark, tables_dir))
