@@ -1,8 +1,10 @@
-"""Operators on the municipal boundary layers: area, shape counts and key checks."""
+"""Operators on the municipal boundary layers: area, shape counts, key checks and changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munistat.functions.geometry import AREA_SCALE, planar_area, shape_counts, to_multipolygon
@@ -51,3 +53,48 @@ def promote_polygons(layer: DataFrame, polygon: str = "polygon", multipolygon: s
     """
     geom = to_multipolygon(F.col(polygon), F.col(multipolygon)).alias("geom")
     return layer.select(*[c for c in layer.columns if c not in (polygon, multipolygon)], geom)
+
+
+def boundary_changes(boundaries: DataFrame) -> DataFrame:
+    """Municipal boundary changes between consecutive rows of the same code across vintages.
+
+    Each code's rows are ordered by ``vintage`` then ``feature_id`` and every
+    row is compared with the code's previous row (a window partitioned by the
+    code, so a partition holds one code's handful of layers). One output row
+    per boundary row with at least one change:
+
+    - ``renamed``, ``reshaped``, ``area_changed``: name, geometry or stored
+      area differ from the previous row (NULL-safe; geometry compared exactly
+      as stored);
+    - ``appears``: the code's first row is in a later layer than the first
+      layer of the table; ``ends``: its last row is in an earlier layer than
+      the last one;
+    - ``repeated``: the previous row of the code is in the same layer.
+
+    Rows without a code are not tracked. The first and last layer come from
+    scalar subqueries, so nothing is cross-joined.
+    """
+    rows = boundaries.where(F.col("id_ine").isNotNull()).select(
+        "feature_id", "vintage", "id_ine", "rotulo", "st_area_sh", "geom"
+    )
+    by_code = Window.partitionBy("id_ine").orderBy("vintage", "feature_id")
+    first_layer = boundaries.select(F.min("vintage")).scalar()
+    last_layer = boundaries.select(F.max("vintage")).scalar()
+    prev_vintage = F.lag("vintage").over(by_code)
+    next_vintage = F.lead("vintage").over(by_code)
+    flagged = rows.select(
+        "id_ine",
+        "vintage",
+        "feature_id",
+        prev_vintage.alias("prev_vintage"),
+        F.lag("rotulo").over(by_code).alias("prev_name"),
+        F.col("rotulo").alias("name"),
+        (prev_vintage.isNotNull() & ~F.col("rotulo").eqNullSafe(F.lag("rotulo").over(by_code))).alias("renamed"),
+        (prev_vintage.isNotNull() & ~F.col("geom").eqNullSafe(F.lag("geom").over(by_code))).alias("reshaped"),
+        (prev_vintage.isNotNull() & ~F.col("st_area_sh").eqNullSafe(F.lag("st_area_sh").over(by_code))).alias("area_changed"),
+        (prev_vintage.isNull() & (F.col("vintage") > first_layer)).alias("appears"),
+        (next_vintage.isNull() & (F.col("vintage") < last_layer)).alias("ends"),
+        (prev_vintage == F.col("vintage")).alias("repeated"),
+    )
+    flags = ["renamed", "reshaped", "area_changed", "appears", "ends", "repeated"]
+    return flagged.where(reduce(lambda a, b: a | b, [F.coalesce(F.col(c), F.lit(False)) for c in flags]))

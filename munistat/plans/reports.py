@@ -168,6 +168,11 @@ def area_unit_check(spark: SparkSession, tables_dir: str, scale: float = AREA_SC
     return boundary_ops.area_unit_check(tables.boundaries(spark, tables_dir), scale)
 
 
+def boundary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renames, reshapes, stored-area changes, appearances and ends of municipal codes across vintages."""
+    return boundary_ops.boundary_changes(tables.boundaries(spark, tables_dir))
+
+
 def unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality codes held by more than one feature of a vintage."""
     return boundary_ops.unique_key_check(tables.boundaries(spark, tables_dir))
