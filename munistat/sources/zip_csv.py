@@ -13,8 +13,13 @@ names its columns, a column the member lacks is NULL, and with a fixed schema
 (``header_from`` or a user schema) extra member columns are dropped. Every
 value is text exactly as written; empty fields (quoted or not) are NULL.
 
-A deflated member cannot be split, so the largest member bounds the scan time;
-convert the archive to Parquet once (the census load does) and query that.
+A member larger than ``splitBytes`` (uncompressed) is read by several tasks,
+each owning the records that begin in its byte range. A deflated stream can
+only be decompressed from its start, so each of these tasks decompresses up to
+the end of its range and keeps only the quote count of the part before it
+(record boundaries depend on the quotes before them); the parsing and
+conversion, which cost most, are shared. Convert the archive to Parquet once
+(the census load does) and query that.
 Archive paths must be readable from every executor: local or shared-mount
 paths, or any URI that ``pyarrow.fs`` opens (``s3://``, ``gs://``, ``hdfs://``).
 
@@ -34,6 +39,10 @@ Options:
     Text encoding of the members (default ``utf-8``).
 ``delimiter``
     Field delimiter (default ``,``).
+``splitBytes``
+    Uncompressed member size above which a member is split into byte ranges
+    (default 128 MiB; 0 reads every member in one task). Only for encodings in
+    which quote and line-feed bytes are single characters (UTF-8, Latin-1).
 """
 
 from __future__ import annotations
@@ -41,16 +50,22 @@ from __future__ import annotations
 import csv
 import glob
 import io
+import itertools
 import re
 import zipfile
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 FORMAT = "zipcsv"
 
+# Uncompressed member size above which a member is read by several tasks, one byte range each.
+DEFAULT_SPLIT_BYTES = 1 << 27
+
 
 def open_binary(path: str):
     """A seekable binary file for a local path or a ``pyarrow.fs`` URI."""
@@ -94,10 +109,103 @@ def read_header(stream, encoding: str, delimiter: str) -> list[str]:
 
 @dataclass(frozen=True)
 class MemberPartition(InputPartition):
-    """One member of one archive, read by one task."""
+    """Records of one archive member that start in uncompressed bytes ``[start, stop)``.
+
+    ``stop`` of -1 means the whole member. A large member is cut into several
+    ranges so that several tasks share its parsing.
+    """
 
     archive: str
     member: str
+    start: int = 0
+    stop: int = -1
+
+
+# Encodings whose quote and line-feed bytes never occur inside a multi-byte character.
+RANGE_SAFE_ENCODINGS = ("utf-8", "utf8", "ascii", "latin-1", "latin1", "iso-8859-1", "iso-8859-15", "cp1252")
+
+# Bytes decompressed per step when locating record boundaries.
+SCAN_CHUNK = 1 << 22
+
+
+def record_boundaries(chunk: bytes, offset: int, parity: int) -> tuple[np.ndarray, int]:
+    """Absolute positions of the line feeds in ``chunk`` that end a CSV record, and the quote parity after it.
+
+    A line feed ends a record when an even number of quote characters precede
+    it in the stream (doubled quotes inside a quoted field count twice, so the
+    parity is right). ``parity`` is the quote parity before ``chunk``, which
+    starts at stream position ``offset``.
+    """
+    arr = np.frombuffer(chunk, np.uint8)
+    quotes = np.cumsum(arr == 34)
+    feeds = np.flatnonzero(arr == 10)
+    ends = feeds[((parity + quotes[feeds]) & 1) == 0] + offset
+    return ends, int((parity + (quotes[-1] if len(quotes) else 0)) & 1)
+
+
+def owned_bytes(stream, start: int, stop: int, chunk_size: int = SCAN_CHUNK):
+    """The bytes of the records of a CSV stream that begin in ``[start, stop)``, header record excluded.
+
+    Records begin at position 0 (the header) and right after every line feed
+    that ends a record. The stream is read from its beginning, since record
+    boundaries depend on the quotes before them; only the quote count of the
+    skipped part is kept. Yields byte strings in order.
+    """
+    low = max(start, 1)
+    offset, parity = 0, 0
+    begin = None
+    while True:
+        chunk = stream.read(chunk_size)
+        if not chunk:
+            return
+        end_of_chunk = offset + len(chunk)
+        if begin is None:
+            if end_of_chunk <= low - 1:
+                parity = (parity + chunk.count(b'"')) & 1
+                offset = end_of_chunk
+                continue
+            ends, after = record_boundaries(chunk, offset, parity)
+            later = ends[ends >= low - 1]
+            if not len(later):
+                parity, offset = after, end_of_chunk
+                continue
+            begin = int(later[0]) + 1
+            if begin >= stop:
+                return
+        if end_of_chunk <= stop - 1:
+            yield chunk[max(begin - offset, 0) :]
+            parity = (parity + chunk.count(b'"')) & 1
+            offset = end_of_chunk
+            continue
+        ends, after = record_boundaries(chunk, offset, parity)
+        last = ends[ends >= stop - 1]
+        if len(last):
+            yield chunk[max(begin - offset, 0) : int(last[0]) + 1 - offset]
+            return
+        yield chunk[max(begin - offset, 0) :]
+        parity, offset = after, end_of_chunk
+
+
+class _ChunkStream(io.RawIOBase):
+    """A readable binary stream over an iterator of byte strings."""
+
+    def __init__(self, chunks):
+        self._chunks = iter(chunks)
+        self._buf = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, b) -> int:
+        while not self._buf:
+            try:
+                self._buf = next(self._chunks)
+            except StopIteration:
+                return 0
+        n = min(len(b), len(self._buf))
+        b[:n] = self._buf[:n]
+        self._buf = self._buf[n:]
+        return n
 
 
 @dataclass(frozen=True)
@@ -109,6 +217,7 @@ class _Options:
     member_column: str | None
     encoding: str
     delimiter: str
+    split_bytes: int
 
     @staticmethod
     def parse(options: dict) -> "_Options":
@@ -125,6 +234,7 @@ class _Options:
             member_column=member_column or None,
             encoding=options.get("encoding", "utf-8"),
             delimiter=options.get("delimiter", ","),
+            split_bytes=int(options.get("splitBytes", DEFAULT_SPLIT_BYTES)),
         )
 
 
@@ -134,7 +244,8 @@ def _list_members(opts: _Options) -> list[MemberPartition]:
     matcher = re.compile(opts.pattern)
     for archive in opts.paths:
         with open_binary(archive) as f, zipfile.ZipFile(f) as z:
-            names = [i.filename for i in z.infolist() if not i.is_dir()]
+            sizes = {i.filename: i.file_size for i in z.infolist() if not i.is_dir()}
+        names = list(sizes)
         if opts.members is not None:
             missing = [m for m in opts.members if m not in names]
             if missing:
@@ -142,7 +253,13 @@ def _list_members(opts: _Options) -> list[MemberPartition]:
             chosen = [n for n in names if n in set(opts.members)]
         else:
             chosen = [n for n in names if matcher.fullmatch(n)]
-        parts.extend(MemberPartition(archive, n) for n in chosen)
+        splittable = opts.encoding.lower() in RANGE_SAFE_ENCODINGS and opts.split_bytes > 0
+        for n in chosen:
+            if splittable and sizes[n] > opts.split_bytes:
+                bounds = list(range(0, sizes[n], opts.split_bytes)) + [sizes[n] + 1]
+                parts.extend(MemberPartition(archive, n, a, b) for a, b in zip(bounds[:-1], bounds[1:]))
+            else:
+                parts.append(MemberPartition(archive, n))
     return parts
 
 
@@ -203,7 +320,10 @@ class ZipCsvReader(DataSourceReader):
             position = {}
             for i, h in enumerate(header):
                 position.setdefault(h, i)
-            read_options = pacsv.ReadOptions(column_names=slots, skip_rows=1, encoding=opts.encoding, block_size=1 << 22)
+            ranged = partition.stop >= 0
+            read_options = pacsv.ReadOptions(
+                column_names=slots, skip_rows=0 if ranged else 1, encoding=opts.encoding, block_size=1 << 22
+            )
             parse_options = pacsv.ParseOptions(delimiter=opts.delimiter, newlines_in_values=True)
             convert_options = pacsv.ConvertOptions(
                 column_types={s: pa.string() for s in slots},
@@ -212,7 +332,14 @@ class ZipCsvReader(DataSourceReader):
                 quoted_strings_can_be_null=True,
             )
             with z.open(partition.member) as m:
-                reader = pacsv.open_csv(m, read_options=read_options, parse_options=parse_options, convert_options=convert_options)
+                source = m
+                if ranged:
+                    chunks = (c for c in owned_bytes(m, partition.start, partition.stop) if c)
+                    first = next(chunks, b"")
+                    if not first:
+                        return
+                    source = io.BufferedReader(_ChunkStream(itertools.chain([first], chunks)), SCAN_CHUNK)
+                reader = pacsv.open_csv(source, read_options=read_options, parse_options=parse_options, convert_options=convert_options)
                 for batch in reader:
                     n = batch.num_rows
                     if n == 0:
@@ -244,10 +371,17 @@ def read_zip_csv(
     member_column: str | None = "member",
     member_pattern: str | None = None,
     encoding: str = "utf-8",
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Reads CSV members of one or more ZIP archives as text columns bound by header name."""
+    """Reads CSV members of one or more ZIP archives as text columns bound by header name.
+
+    Members larger than ``split_bytes`` uncompressed (default 128 MiB) are
+    read by several tasks, one byte range each.
+    """
     register(spark)
     reader = spark.read.format(FORMAT).option("path", path).option("encoding", encoding)
+    if split_bytes is not None:
+        reader = reader.option("splitBytes", str(split_bytes))
     reader = reader.option("memberColumn", member_column or "")
     if members is not None:
         reader = reader.option("members", ",".join(members))

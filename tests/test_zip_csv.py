@@ -99,3 +99,33 @@ def test_missing_listed_member_fails(spark):
     path = _archive({"a.csv": MEMBER_A})
     with pytest.raises(Exception):
         read_zip_csv(spark, path, members=["a.csv", "missing.csv"]).count()
+
+
+def _random_member(seed: int, rows: int) -> str:
+    import random
+
+    rnd = random.Random(seed)
+    # Made-up field values for the test: quotes, commas, line breaks and accents.
+    pieces = ["a", "ñ", ",", '"', "\n", " ", "12", "x" * 30, "\r\n"]
+    lines = ["h1,h2,h3"]
+    for _ in range(rows):
+        fields = []
+        for _ in range(3):
+            v = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6)))
+            if any(c in v for c in ',"\n\r'):
+                v = '"' + v.replace('"', '""') + '"'
+            fields.append(v)
+        lines.append(",".join(fields))
+    return "\n".join(lines) + ("\n" if seed % 2 else "")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_split_member_reads_the_same_rows(spark, seed):
+    path = _archive({"big.csv": _random_member(seed, 3000), "small.csv": _random_member(seed + 10, 5)})
+    whole = read_zip_csv(spark, path, split_bytes=0)
+    assert whole.count() == 3005
+    for split in (97, 1000, 50_000):
+        ranged = read_zip_csv(spark, path, split_bytes=split)
+        assert ranged.rdd.getNumPartitions() > 2
+        cols = ["member", "h1", "h2", "h3"]
+        assert _rows(ranged, cols) == _rows(whole, cols)
