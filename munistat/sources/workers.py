@@ -3,16 +3,18 @@
 Python data sources and pandas UDFs are pickled by reference to their module,
 so every executor's Python worker must be able to import ``munistat``. When the
 package is installed on the cluster nothing is needed; otherwise the package's
-own source files are zipped once per Spark application and shipped with
-``SparkContext.addPyFile``, which distributes the file to every executor.
+own source files are zipped once per Spark application into the driver's
+``SparkFiles`` folder (which Spark removes when the application ends) and
+shipped with ``SparkContext.addPyFile``, which distributes it to every executor.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
@@ -29,7 +31,8 @@ def ship_package(spark: SparkSession) -> None:
     if app in _shipped:
         return
     root = _package_root()
-    staging = tempfile.mkdtemp(prefix="munistat-pyfiles-")
+    staging = os.path.join(SparkFiles.getRootDirectory(), f"munistat-pyfiles-{uuid.uuid4().hex}")
+    os.makedirs(staging)
     target = os.path.join(staging, "munistat.zip")
     parent = os.path.dirname(root)
     with zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED) as z:
