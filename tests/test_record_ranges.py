@@ -1,0 +1,54 @@
+"""Byte-range ownership of CSV records against a brute-force splitter, with tiny read chunks."""
+
+from __future__ import annotations
+
+import io
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from munistat.sources.zip_csv import owned_bytes
+
+
+def _record_starts(data: bytes) -> list[int]:
+    """Start offsets of the records of a CSV byte string, by walking it byte by byte."""
+    starts, quoted = [0], False
+    for i, b in enumerate(data):
+        if b == 34:
+            quoted = not quoted
+        elif b == 10 and not quoted and i + 1 < len(data):
+            starts.append(i + 1)
+    return starts
+
+
+def _records(data: bytes) -> list[bytes]:
+    starts = _record_starts(data) + [len(data)]
+    return [data[a:b] for a, b in zip(starts[:-1], starts[1:])]
+
+
+# Made-up CSV text for the test: quoted fields with commas, doubled quotes and line breaks.
+field = st.one_of(
+    st.text(alphabet="ab1ñ ", max_size=6),
+    st.text(alphabet='ab,\n"ñ\r', max_size=8).map(lambda s: '"' + s.replace('"', '""') + '"'),
+)
+line = st.lists(field, min_size=1, max_size=4).map(",".join)
+document = st.lists(line, min_size=1, max_size=30).map(lambda ls: "\n".join(ls).encode("utf-8"))
+
+
+@settings(max_examples=300, deadline=None)
+@given(document, st.booleans(), st.integers(1, 40), st.integers(1, 17))
+def test_ranges_cover_every_record_once(data, final_newline, split, chunk):
+    if final_newline:
+        data += b"\n"
+    bounds = list(range(0, len(data), split)) + [len(data) + 1]
+    pieces = [
+        b"".join(owned_bytes(io.BytesIO(data), a, b, chunk_size=chunk)) for a, b in zip(bounds[:-1], bounds[1:])
+    ]
+    assert b"".join(pieces) == b"".join(_records(data)[1:])
+    starts = _record_starts(data)
+    position = starts[1] if len(starts) > 1 else len(data)
+    for (a, b), piece in zip(zip(bounds[:-1], bounds[1:]), pieces):
+        if piece:
+            assert position in starts
+            assert max(a, 1) <= position < b
+            position += len(piece)
