@@ -148,6 +148,20 @@ def community_share_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provinces.community_share_rank(totals)
 
 
+# Indicators of the default province share report: persons aged 65 or more over all persons.
+SHARE_PART = "t3_3"
+SHARE_WHOLE = "t1_1"
+
+
+def province_indicator_share(
+    spark: SparkSession, tables_dir: str, part: str = SHARE_PART, whole: str = SHARE_WHOLE
+) -> DataFrame:
+    """Every province ranked by the share of one census indicator in another (matched sections only)."""
+    census, bounds = _inputs(spark, tables_dir)
+    totals = municipal.matched_totals(census, bounds, list(dict.fromkeys([part, whole])), boundary_columns=())
+    return provinces.indicator_share_rank(totals, part, whole)
+
+
 def unmatched_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census rows without a 2011 boundary, per member and code."""
     return municipal.unmatched_sections(*_inputs(spark, tables_dir))
