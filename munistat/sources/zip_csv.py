@@ -43,6 +43,8 @@ Options:
     Uncompressed member size above which a member is split into byte ranges
     (default 128 MiB; 0 reads every member in one task). Only for encodings in
     which quote and line-feed bytes are single characters (UTF-8, Latin-1).
+``maxRanges``
+    Most ranges per member (default 64); a larger member gets larger ranges.
 """
 
 from __future__ import annotations
@@ -66,6 +68,10 @@ FORMAT = "zipcsv"
 # Uncompressed member size above which a member is read by several tasks, one byte range each.
 DEFAULT_SPLIT_BYTES = 1 << 27
 
+# Most byte ranges per member: each range task decompresses the member up to its range, so the
+# decompression work grows with the number of ranges; larger members get larger ranges instead.
+DEFAULT_MAX_RANGES = 64
+
 
 def open_binary(path: str):
     """A seekable binary file for a local path or a ``pyarrow.fs`` URI."""
@@ -218,6 +224,7 @@ class _Options:
     encoding: str
     delimiter: str
     split_bytes: int
+    max_ranges: int
 
     @staticmethod
     def parse(options: dict) -> "_Options":
@@ -235,6 +242,7 @@ class _Options:
             encoding=options.get("encoding", "utf-8"),
             delimiter=options.get("delimiter", ","),
             split_bytes=int(options.get("splitBytes", DEFAULT_SPLIT_BYTES)),
+            max_ranges=max(int(options.get("maxRanges", DEFAULT_MAX_RANGES)), 1),
         )
 
 
@@ -256,7 +264,8 @@ def _list_members(opts: _Options) -> list[MemberPartition]:
         splittable = opts.encoding.lower() in RANGE_SAFE_ENCODINGS and opts.split_bytes > 0
         for n in chosen:
             if splittable and sizes[n] > opts.split_bytes:
-                bounds = list(range(0, sizes[n], opts.split_bytes)) + [sizes[n] + 1]
+                step = max(opts.split_bytes, -(-sizes[n] // opts.max_ranges))
+                bounds = list(range(0, sizes[n], step)) + [sizes[n] + 1]
                 parts.extend(MemberPartition(archive, n, a, b) for a, b in zip(bounds[:-1], bounds[1:]))
             else:
                 parts.append(MemberPartition(archive, n))
