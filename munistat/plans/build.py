@@ -23,6 +23,8 @@ from munistat.sources.tables import TableStore, as_store
 CENSUS_TABLE = "census_data_2011"
 BOUNDARY_TABLE = "muni"
 STATS_TABLE = "census_stats"
+DENSITY_TABLE = "population_density"
+TOP_TABLE = "university_top_provinces"
 
 
 def store_census_stats(
@@ -102,9 +104,9 @@ def full_build(
     Loads the census members and the boundary layer of ``vintage`` into
     their tables, reports the census row count, rebuilds and validates
     ``census_stats`` from the stored tables, and answers the density question
-    for ``province`` and the top-``n`` university question. Each step
-    overwrites its table, so a rerun after a stop part way ends in the same
-    state.
+    for ``province`` and the top-``n`` university question, storing both
+    answers as tables. Each step overwrites its table, so a rerun after a stop
+    part way ends in the same state.
     """
     target = as_store(spark, store)
     census_t, rows = loads.load_census_archive(spark, census_archive, target, name=CENSUS_TABLE)
@@ -119,6 +121,7 @@ def _answer(
 
     layer = bounds_t if "vintage" in bounds_t.columns else bounds_t.withColumn("vintage", F.lit(vintage))
     stats = store_census_stats(census_t, layer, store)
-    density = municipal.population_density(stats, province)
-    top = provinces.top_provinces(provinces.province_rollup(stats), n)
-    return BuildResult(rows, census_t, bounds_t, stats, density, top)
+    spark = stats.sparkSession
+    store.overwrite(municipal.population_density(stats, province), DENSITY_TABLE)
+    store.overwrite(provinces.top_provinces(provinces.province_rollup(stats), n), TOP_TABLE)
+    return BuildResult(rows, census_t, bounds_t, stats, store.read(spark, DENSITY_TABLE), store.read(spark, TOP_TABLE))

@@ -23,7 +23,13 @@ FEATURES = [
     (4, "99999", "Borrado", 3.0, [TRIANGLE_CW], True),
     (5, "15030", "A Coruña", 2.0, [TRIANGLE_CW], False),
 ]
-FIELDS = [("feature_id", "N", 18, 0), ("id_ine", "C", 5, 0), ("rotulo", "C", 40, 0), ("st_area_sh", "N", 24, 6)]
+FIELDS = [
+    ("feature_id", "N", 18, 0),
+    ("id_ine", "C", 5, 0),
+    ("rotulo", "C", 40, 0),
+    ("st_area_sh", "N", 24, 6),
+    ("st_length_sh", "N", 24, 6),
+]
 
 
 def _shape(rings):
@@ -49,11 +55,13 @@ def _dbf() -> bytes:
     head_len = 32 + 32 * len(FIELDS) + 1
     out = struct.pack("<B3BIHH20x", 3, 124, 1, 1, len(FEATURES), head_len, rec_len)
     for name, kind, size, dec in FIELDS:
-        out += struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), size, dec)
+        # dBase field names hold at most 10 characters; longer ones are cut, as writers do.
+        out += struct.pack("<11sc4xBB14x", name[:10].encode(), kind.encode(), size, dec)
     out += b"\r"
     for fid, code, name, area, _rings, deleted in FEATURES:
         out += b"*" if deleted else b" "
-        for (fname, kind, size, dec), value in zip(FIELDS, (fid, code, name, area)):
+        length = None if area is None else 4 * area
+        for (fname, kind, size, dec), value in zip(FIELDS, (fid, code, name, area, length)):
             if value is None:
                 text = b" " * size
             elif kind == "C":
@@ -64,7 +72,7 @@ def _dbf() -> bytes:
     return out + b"\x1a"
 
 
-def _layer(folder: str, stem: str) -> None:
+def write_layer(folder: str, stem: str) -> None:
     shp, shx, offset = b"", b"", 50
     for i, f in enumerate(FEATURES):
         content = _shape(f[4])
@@ -83,7 +91,7 @@ def _layer(folder: str, stem: str) -> None:
         fh.write("UTF-8")
 
 
-def _zip(folder: str) -> str:
+def zip_folder(folder: str) -> str:
     path = os.path.join(folder, "layers.zip")
     with zipfile.ZipFile(path, "w") as z:
         for root, _dirs, files in os.walk(folder):
@@ -101,9 +109,9 @@ def _as_lists(geom):
 @pytest.fixture(scope="module")
 def archive():
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _layer(folder, "anual/20110101/munis")
-    _layer(folder, "anual/20120101/munis")
-    return _zip(folder)
+    write_layer(folder, "anual/20110101/munis")
+    write_layer(folder, "anual/20120101/munis")
+    return zip_folder(folder)
 
 
 @pytest.mark.parametrize("per_partition", [None, 1])
