@@ -32,6 +32,12 @@ STATS_INDICATORS = {POPULATION: "total_pop", UNIVERSITY: "ed_uni_pop"}
 
 KEY = "muni_key"
 
+# Most boundary rows (code, name, stored area: under 100 bytes each) broadcast to the census scan.
+JOIN_BROADCAST_ROWS = 2_000_000
+
+# Census rows of one code above which the code is joined by broadcast instead of by shuffle.
+HOT_CODE_ROWS = 5_000_000
+
 
 def boundaries_of(boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
     """Boundary features of one layer vintage (a pushed-down equality filter)."""
@@ -177,21 +183,54 @@ def unmatched_boundaries(census: DataFrame, boundaries: DataFrame, vintage: str
     )
 
 
-def section_boundary_join(census: DataFrame, boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
+def section_boundary_join(
+    census: DataFrame,
+    boundaries: DataFrame,
+    vintage: str = CENSUS_VINTAGE,
+    broadcast_rows: int = JOIN_BROADCAST_ROWS,
+    hot_rows: int = HOT_CODE_ROWS,
+) -> DataFrame:
     """Each census section paired with every boundary of ``vintage`` that has its code.
 
     A row-level inner join: repeated census lines give repeated pairs. The
-    census side is skewed (one code can hold a tenth of all rows), which the
-    adaptive skew-join handling splits at run time; the boundary side is not
-    forced into a broadcast because a layer can be large.
+    census side is skewed (one code can hold a third of all rows), so it is
+    never shuffled on the code when that can be avoided:
+
+    - the boundary side (code, name and stored area, no geometry) is counted
+      and broadcast to the census scan when it holds at most
+      ``broadcast_rows`` rows, which a municipal layer always does;
+    - a larger layer is joined in two parts: codes with more than
+      ``hot_rows`` census rows (found by a partial count per code, so at most
+      total rows / ``hot_rows`` of them) take their boundaries by broadcast,
+      and all other rows take part in a shuffle join on the code, where no
+      partition can be larger than ``hot_rows`` rows per code.
     """
     rows = census_members(census).select(
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY)]
     )
     keyed = rows.withColumn(KEY, municipality_code(F.col("cpro"), F.col("cmun")))
     bounds = boundaries_of(boundaries, vintage).select("id_ine", "rotulo", "st_area_sh")
-    joined = keyed.join(bounds, keyed[KEY] == bounds["id_ine"], "inner")
-    return joined.select("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY, "id_ine", "rotulo", "st_area_sh")
+    columns = ("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY, "id_ine", "rotulo", "st_area_sh")
+
+    def pair(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left[KEY] == right["id_ine"], "inner").select(*columns)
+
+    if bounds.count() <= broadcast_rows:
+        return pair(keyed, F.broadcast(bounds))
+    hot = (
+        keyed.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .count()
+        .where(F.col("count") > hot_rows)
+        .select(F.col(KEY).alias("id_ine"))
+    )
+    hot_bounds = bounds.join(hot, "id_ine", "left_semi")
+    if hot.count() > broadcast_rows or hot_bounds.count() > broadcast_rows:
+        return pair(keyed, bounds)
+    hot_part = pair(keyed, F.broadcast(hot_bounds))
+    cold_rows = keyed.join(F.broadcast(hot.withColumnRenamed("id_ine", KEY)), KEY, "left_anti")
+    cold_bounds = bounds.join(F.broadcast(hot), "id_ine", "left_anti")
+    return hot_part.unionByName(pair(cold_rows, cold_bounds))
 
 
 def population_density(stats: DataFrame, province: int) -> DataFrame:
