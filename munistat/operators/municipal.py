@@ -83,17 +83,18 @@ def matched_totals(
     census: DataFrame,
     boundaries: DataFrame,
     indicators: Sequence[str],
-    vintage: str = CENSUS_VINTAGE,
+    vintage: str | None = CENSUS_VINTAGE,
     boundary_columns: Sequence[str] = ("rotulo", "st_area_sh"),
 ) -> DataFrame:
-    """Per-code sums joined to the boundaries of ``vintage`` whose ``id_ine`` equals the code.
+    """Per-code sums joined to the boundaries of ``vintage`` (all vintages if None) whose ``id_ine`` equals the code.
 
     Inner join on text codes: codes without a boundary and boundaries without
     census rows drop out; NULL codes never match. Adds ``prov_id`` and
     ``muni_id`` as integers and the requested boundary columns unchanged.
     """
     totals = section_totals(census, indicators)
-    bounds = boundaries_of(boundaries, vintage).select("id_ine", *boundary_columns)
+    layer = boundaries if vintage is None else boundaries_of(boundaries, vintage)
+    bounds = layer.select("id_ine", *boundary_columns)
     joined = totals.join(bounds, totals[KEY] == bounds["id_ine"], "inner")
     return joined.select(
         _province_code("id_ine").cast("int").alias("prov_id"),
@@ -152,6 +153,28 @@ def density_all_provinces(census: DataFrame, boundaries: DataFrame, vintage: str
     )
 
 
+def density_by_vintage(census: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Census population per municipality against the stored area of every boundary vintage.
+
+    Shows how each municipality's density reads with the area of each layer,
+    so that area revisions and boundary changes after the census show up as
+    density changes. A code is matched per vintage: where a layer lacks the
+    code, that vintage has no row for it. The census is summed per code
+    first, and the sums join once to the (vintage, code, name, area) rows.
+    """
+    m = matched_totals(census, boundaries, [POPULATION], None, ("vintage", "rotulo", "st_area_sh"))
+    return with_density(
+        m.select(
+            "prov_id",
+            "muni_id",
+            "vintage",
+            F.col("rotulo").alias("muni_name"),
+            F.col(POPULATION).alias("total_pop"),
+            "st_area_sh",
+        )
+    )
+
+
 def unmatched_sections(census: DataFrame, boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
     """Census rows whose code has no boundary of ``vintage``, counted per member and code.
 

@@ -110,6 +110,11 @@ def density_all_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return municipal.density_all_provinces(*_inputs(spark, tables_dir))
 
 
+def density_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census population of every matched municipality over the stored area of each vintage."""
+    return municipal.density_by_vintage(*_inputs(spark, tables_dir))
+
+
 def population_density(spark: SparkSession, tables_dir: str, province: int = DENSITY_PROVINCE) -> DataFrame:
     """People per unit of stored area for every municipality of one province."""
     stats = municipal.municipality_rollup(*_inputs(spark, tables_dir))
