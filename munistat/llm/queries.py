@@ -16,6 +16,7 @@ from munistat.llm.packing import pack
 from munistat.llm.sharding import shard_evenly
 from munistat.llm.token_files import read_token_files, write_token_files
 from munistat.llm.tokens import default_tokenizer
+from munistat.llm.vector_links import link_vectors
 from munistat.sources.tables import read_table
 
 SEQUENCE_TOKENS, PACKED_END = 2048, 1
@@ -62,3 +63,8 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = documents(spark, tables_dir).select("doc_id", "text", "lang", F.coalesce(remainder == 0, F.lit(True)).alias("held_out"))
     model = fit_languages(rows.where("NOT held_out"))
     return identify_languages(rows.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def vector_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates every vector has, and the group that they form."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"))
