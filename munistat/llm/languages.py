@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munistat.llm.batches import Batches, map_batches, slices
+from munistat.llm.words import flat_bytes
 from munistat.sources.workers import ship_package
 
 VECTOR_SIZE = 4096
@@ -31,17 +31,15 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
 
     Trigrams are of bytes, with ASCII letters in lower case and anything else in ASCII as a space.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    data, bounds = flat_bytes(texts)
     kept = np.full(256, 32, np.uint32)
     kept[97:123], kept[128:] = np.arange(97, 123), np.arange(128, 256)
     data = kept[data]
     codes = (data[:-2] * np.uint32(65536) + data[1:-1] * np.uint32(256) + data[2:]) * np.uint32(2654435761) >> np.uint32(20)
-    cells = np.repeat(np.arange(len(texts)) * VECTOR_SIZE, np.diff(ends))[: len(codes)] + codes
+    cells = np.repeat(np.arange(len(texts)) * VECTOR_SIZE, np.diff(bounds))[: len(codes)] + codes
     inside = np.ones(len(codes), bool)
     for back in (1, 2):
-        crossing = ends[1:-1] - ends[0] - back
+        crossing = bounds[1:-1] - back
         inside[crossing[(crossing >= 0) & (crossing < len(codes))]] = False
     return np.bincount(cells[inside], minlength=len(texts) * VECTOR_SIZE).reshape(len(texts), VECTOR_SIZE)
 

@@ -12,6 +12,7 @@ from munistat.llm.batches import scratch_folder
 from munistat.llm.exact_copies import exact_copies
 from munistat.llm.languages import fit_languages, identify_languages
 from munistat.llm.mixing import mix
+from munistat.llm.near_copies import near_copies
 from munistat.llm.packing import pack
 from munistat.llm.sharding import shard_evenly
 from munistat.llm.token_files import read_token_files, write_token_files
@@ -68,3 +69,8 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every vector has, and the group that they form."""
     return link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates every document has, and the group that they form."""
+    return near_copies(documents(spark, tables_dir))

@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -49,13 +51,21 @@ class Words:
     end: np.ndarray
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts with ASCII letters in lower case, a space after each text.
+
+    Also where each text starts, and the end of the last. A null text is empty.
+    """
+    large = pa.large_string()
+    joined = pc.binary_join_element_wise(pc.fill_null(texts.cast(large), ""), pa.scalar("", large), pa.scalar(" ", large))
+    bounds = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
+    data = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    return _LOWER[data], bounds - bounds[0]
+
+
 def hashed_words(texts: pa.Array) -> Words:
     """The words of an Arrow array of texts. A null text has none."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    texts = pc.binary_join_element_wise(pc.ascii_lower(texts), pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-    ends = ends - ends[0]
+    data, ends = flat_bytes(texts)
     inside = np.concatenate([[False], _IS_WORD[data]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
