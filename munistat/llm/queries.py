@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from munistat.llm.batches import scratch_folder
 from munistat.llm.exact_copies import exact_copies
 from munistat.llm.languages import fit_languages, identify_languages
+from munistat.llm.lines import drop_repeated_lines
 from munistat.llm.mixing import mix
 from munistat.llm.near_copies import near_copies
 from munistat.llm.packing import pack
@@ -74,3 +75,8 @@ def vector_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every document has, and the group that they form."""
     return near_copies(documents(spark, tables_dir))
+
+
+def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that earlier ones have, or nearly have."""
+    return drop_repeated_lines(documents(spark, tables_dir)).select("doc_id", "removed_lines", "text")

@@ -24,7 +24,7 @@ from munistat.llm.tokens import text_encoder
 
 BLOCK_BYTES = 64
 READ_IDS = 4 << 20
-_ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1)
+_ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1, dtype=np.int64)
 
 
 @dataclass(frozen=True)

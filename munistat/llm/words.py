@@ -88,7 +88,7 @@ def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     total = np.zeros(n, np.uint64)
     text = np.repeat(np.arange(len(counts)), counts)
     left = np.repeat(words.first[1:], counts) - np.arange(n)
-    for k in range(width):
+    for k in range(min(width, n)):
         part = words.hashes[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64))
         total[: n - k] += np.where(left[: n - k] > k, part, np.uint64(0))
     whole = (left >= width) | (np.arange(n) == np.repeat(words.first[:-1], counts))
