@@ -15,6 +15,7 @@ from munistat.llm.lines import drop_repeated_lines
 from munistat.llm.mixing import mix
 from munistat.llm.near_copies import near_copies
 from munistat.llm.packing import pack
+from munistat.llm.passages import shared_passages
 from munistat.llm.sharding import shard_evenly
 from munistat.llm.token_files import read_token_files, write_token_files
 from munistat.llm.tokens import default_tokenizer
@@ -80,3 +81,8 @@ def near_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that earlier ones have, or nearly have."""
     return drop_repeated_lines(documents(spark, tables_dir)).select("doc_id", "removed_lines", "text")
+
+
+def shared_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 40 words or more that an earlier document has too, or nearly has."""
+    return shared_passages(documents(spark, tables_dir))
