@@ -1,11 +1,10 @@
 """Removing lines that repeat across a corpus, also where they differ slightly.
 
-Lines are compared without case, digits and punctuation. The words of each distinct
-one are dealt to eight groups and, again, to three, and each group has a SimHash of its
-own. A changed word alters one group, so that lines with up to seven words more, or three
-other words, still agree in at least one of these blocks. Lines that meet there and have
-similar SimHashes as a whole are compared by edit distance. Of each group of connected
-lines, the first occurrence stays. All of it is built from Spark's own functions.
+Lines are compared without case, digits and punctuation. Each has a SimHash of its words.
+The words are also dealt to eight groups and, again, to three, which serve as pigeonholes:
+a changed word alters one or two of them, and lines that agree in another one meet there.
+If their SimHashes are similar, they are compared by edit distance, counted in words. Of each
+group of connected lines, the first occurrence stays. All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,9 +21,15 @@ WORD_GROUPS = (8, 3)
 LEAST_WORDS = 2
 LEAST_GROUP_WORDS = 3
 MOST_DIFFERENT_BITS = 20
-LEAST_SIMILARITY = 0.9
+MOST_CHANGED_WORDS = 0.2
 PIECES = 64
 
+# A long counts the votes on three bits at once, in lanes of 16 bits; what lies above them
+# leaves room for two billion words. In lines of over 65,535 words, a lane may carry into the next.
+LANE_BITS = 16
+BITS = 3 * LANE_BITS
+_EVERY_LANE = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
+
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\*#-_=+~^&%$@`\t\r"
 
 
@@ -33,54 +38,31 @@ def normal_line(line: F.Column) -> F.Column:
     return F.trim(F.translate(F.lower(line), _IGNORED, ""))
 
 
-def _lanes(hashes: F.Column, count: F.Column, width: int) -> F.Column:
-    """The SimHash of up to ``2 ** (width - 1) - 1`` word hashes.
-
-    Each sum counts one bit of every ``width``; 64 / ``width`` counters lie side by side in a long.
-    """
-    ones = sum(1 << at for at in range(0, 64, width))
-    # Every counter starts so high that a majority carries into its top bit. The lowest long
-    # is added, and taken off again below, so that the top counter doesn't overflow.
-    lowest = F.lit(-(1 << 63))
-    start = (F.lit((1 << width - 1) - 1) - F.floor(count / 2)) * F.lit(ones) + lowest
-
-    def bits(shift: int) -> F.Column:
-        sums = F.aggregate(hashes, start, lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(ones)))
-        return F.shiftleft(F.shiftrightunsigned(sums.bitwiseXOR(lowest), width - 1).bitwiseAND(F.lit(ones)), shift)
-
-    return reduce(F.Column.bitwiseOR, map(bits, range(width)))
-
-
-def simhash(hashes: F.Column) -> F.Column:
-    """64 bits, each set where more than half of the hashes have it."""
-    count = F.size(hashes).cast("long")
-    return F.when(count < 1 << 7, _lanes(hashes, count, 8)).when(count < 1 << 15, _lanes(hashes, count, 16)).otherwise(_lanes(hashes, count, 32))
-
-
 def _fingerprints(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words, without its text."""
-    lines = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "at", normal_line(F.col("line")).alias("line"))
-    hashed = lines.select("doc_id", "at", F.xxhash64("line").alias("line"), F.transform(_words("line"), lambda word: F.xxhash64(word)).alias("hashes"))
-    hashes = F.col("hashes")
-    return hashed.where(F.size(hashes) >= LEAST_WORDS).select("doc_id", "at", "line", simhash(hashes).alias("bits"), _blocks(hashes).alias("blocks"))
+    """One row per line of at least ``LEAST_WORDS`` words, without its text.
 
-
-def _words(line: str) -> F.Column:
-    return F.filter(F.split(line, " "), lambda word: word != "")
-
-
-def _blocks(hashes: F.Column) -> F.Column:
-    """The SimHash of each group of words that is large enough to tell lines apart."""
-
-    def of(groups: int) -> F.Column:
-        def block(group: F.Column) -> F.Column:
-            own = F.filter(hashes, lambda h: F.pmod(h, F.lit(groups)) == group)
-            return F.when(F.size(own) >= LEAST_GROUP_WORDS, F.xxhash64(F.lit(groups), group, simhash(own)))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), block)
-
-    return F.array_compact(F.concat(*map(of, WORD_GROUPS)))
+    ``bits`` is the line's SimHash: each bit is set where more than half of its words have
+    it. ``blocks`` has a hash of each group of words that is large enough to tell lines apart.
+    """
+    # The number of the row keeps rows with the same id apart, so that no word votes twice.
+    rows = documents.where(F.col(doc_id).isNotNull()).select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"), text)
+    lines = rows.select("row", "doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.select("row", "doc_id", "at", normal_line(F.col("line")).alias("line"))
+    words = lines.select("row", "doc_id", "at", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
+    words = words.select("row", "doc_id", "at", "line", F.xxhash64("word").alias("word"))
+    votes = [F.sum(F.shiftrightunsigned("word", shift).bitwiseAND(F.lit(_EVERY_LANE))).alias(f"votes_{shift}") for shift in range(LANE_BITS)]
+    groups = [(count, group) for count in WORD_GROUPS for group in range(count)]
+    own = [F.when(F.pmod("word", F.lit(count)) == group, F.col("word")) for count, group in groups]
+    mixed = [F.bit_xor(word).alias(f"group_{i}") for i, word in enumerate(own)]
+    sizes = [F.count(word).alias(f"size_{i}") for i, word in enumerate(own)]
+    lines = words.groupBy("row", "doc_id", "at", "line").agg(F.count("*").alias("words"), *votes, *mixed, *sizes).where(F.col("words") >= LEAST_WORDS)
+
+    def bit(at: int) -> F.Column:
+        count = F.shiftrightunsigned(f"votes_{at % LANE_BITS}", at - at % LANE_BITS).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
+        return F.when(count * 2 > F.col("words"), F.lit(1 << at)).otherwise(F.lit(0))
+
+    blocks = [F.when(F.col(f"size_{i}") >= LEAST_GROUP_WORDS, F.xxhash64(F.lit(i), f"group_{i}")) for i in range(len(groups))]
+    return lines.select("doc_id", "at", "line", reduce(F.Column.bitwiseOR, map(bit, range(BITS))).alias("bits"), F.array_compact(F.array(*blocks)).alias("blocks"))
 
 
 def _neighbours(rows: DataFrame, *group: str) -> DataFrame:
@@ -109,16 +91,23 @@ def _candidates(prints: DataFrame) -> DataFrame:
     return pairs.where(near & (F.col("line") != F.col("other.line"))).select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
 
 
+def _one_character_a_word(line: str) -> F.Column:
+    """A string with one character, out of 36,864, for each word, so that edits count words."""
+    words = F.filter(F.split(line, " "), lambda word: word != "")
+    codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x9000)) + 0x1000))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def _similar(documents: DataFrame, pairs: DataFrame, distinct: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs whose normal lines are within the edit distance."""
+    """The pairs whose normal lines differ in few enough words, by edit distance."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
     places = wanted.groupBy(F.col("first.doc_id").alias("in_doc")).agg(F.collect_list(F.struct("line", "first.at")).alias("places"))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.split(text, "\n").alias("lines")).join(places, F.col("doc_id") == F.col("in_doc"))
     found = texts.select("lines", F.explode("places").alias("place")).select(F.col("place.line").alias("line"), normal_line(F.get("lines", F.col("place.at"))).alias("words"))
-    found = settle(found.where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]))
+    found = settle(found.where(F.xxhash64("words") == F.col("line")).select("line", _one_character_a_word("words")).dropDuplicates(["line"]))
     both = pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
     longer, shorter = F.greatest(F.length("words_a"), F.length("words_b")), F.least(F.length("words_a"), F.length("words_b"))
-    both = both.withColumn("allowed", (longer * (1 - LEAST_SIMILARITY)).cast("int")).where(longer - shorter <= F.col("allowed"))
+    both = both.withColumn("allowed", F.floor(longer * MOST_CHANGED_WORDS).cast("int")).where(longer - shorter <= F.col("allowed"))
     return both.where("levenshtein(words_a, words_b, allowed) >= 0").select("a", "b")
 
 
@@ -127,10 +116,10 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 
     All rows and columns stay; ``text`` loses lines, and ``removed_lines`` is added
     or replaced. Earlier means a lower id, then a lower place in the text. Lines are
-    alike when they are equal without case, digits and punctuation, or when edits to
-    up to a tenth of their characters make them so; lines of few words may differ in
-    one or two of them at most. Lines of less than two words always stay. A null text stays null, and rows with a null id stay
-    as they are. Rows with the same id count as one document.
+    alike when they are equal without case, digits and punctuation, or when edits to up
+    to a fifth of their words make them so. Lines of less than two words always stay. A
+    null text stays null, and rows with a null id stay as they are. Rows with the same id
+    count as one document.
     """
     lines = settle(_fingerprints(documents, doc_id, text))
     first = F.min(F.struct("doc_id", "at")).alias("first")
