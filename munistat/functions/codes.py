@@ -41,7 +41,7 @@ CENSUS_MEMBERS = [CENSUS_MEMBER_TEMPLATE.format(n) for n in range(1, 20)]
 SAMPLE_MEMBER = CENSUS_MEMBERS[0]
 
 # A count cell: ASCII decimal digits with optional surrounding spaces.
-COUNT_PATTERN = r"^ *[0-9]+ *$"
+COUNT_PATTERN = r"^ *[0-9]+ *\z"
 
 # Width of the municipality part of the five-character municipality code.
 MUNI_CODE_WIDTH = 3
@@ -93,8 +93,8 @@ def is_count(c: Column) -> Column:
 
 
 def try_count(c: Column) -> Column:
-    """The count as a 32-bit integer; NULL for NULL, empty or malformed text."""
-    return F.when(is_count(c), F.trim(c).cast("int"))
+    """The count as a 32-bit integer; NULL for NULL, empty, malformed or too large text."""
+    return F.when(is_count(c), F.trim(c).try_cast("int"))
 
 
 def is_bad_count(c: Column) -> Column:

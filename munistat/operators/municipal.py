@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from munistat.functions.codes import INDICATORS, census_members, is_bad_count, municipality_code, try_count
+from munistat.functions.codes import INDICATORS, census_members, municipality_code, null_if_empty, try_count
 from munistat.functions.geometry import AREA_SCALE, planar_area
 
 # Layer date of the boundary vintage that matches the 2011 census.
@@ -32,12 +32,6 @@ STATS_INDICATORS = {POPULATION: "total_pop", UNIVERSITY: "ed_uni_pop"}
 
 KEY = "muni_key"
 
-# Most boundary rows (code, name, stored area: under 100 bytes each) broadcast to the census scan.
-JOIN_BROADCAST_ROWS = 2_000_000
-
-# Census rows of one code above which the code is joined by broadcast instead of by shuffle.
-HOT_CODE_ROWS = 5_000_000
-
 
 def boundaries_of(boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
     """Boundary features of one layer vintage (a pushed-down equality filter)."""
@@ -48,6 +42,11 @@ def _bad_flag(name: str) -> str:
     return f"{name}__bad"
 
 
+def _bad_count(name: str) -> Column:
+    """Whether a group holds more texts than counts in a column, given as text and as parsed by its ``_parsed`` twin."""
+    return F.count(null_if_empty(F.col(name))) > F.count(F.col(f"{name}_parsed"))
+
+
 def section_totals(census: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """Sums of the given indicators per municipality code over the 19 members.
 
@@ -60,17 +59,17 @@ def section_totals(census: DataFrame, indicators: Sequence[str]) -> DataFrame:
     keyed = rows.select(
         municipality_code(F.col("cpro"), F.col("cmun")).alias(KEY),
         *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in indicators],
-    )
+    ).withColumns({f"{c}_parsed": try_count(F.col(c)) for c in indicators})
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in indicators:
-        aggs.append(F.sum(try_count(F.col(c))).alias(c))
-        aggs.append(F.bool_or(F.coalesce(is_bad_count(F.col(c)), F.lit(False))).alias(_bad_flag(c)))
+        aggs.append(F.sum(f"{c}_parsed").alias(c))
+        aggs.append(_bad_count(c).alias(_bad_flag(c)))
     return keyed.groupBy(KEY).agg(*aggs)
 
 
 def checked_sum(name: str, alias: str | None = None) -> Column:
     """The summed indicator, failing the job when its group held a malformed count."""
-    message = F.lit(f"census indicator {name} holds text that is not an integer count in a matched row")
+    message = F.lit(f"census indicator {name} holds text that is not an integer count")
     return F.when(F.col(_bad_flag(name)), F.raise_error(message)).otherwise(F.col(name)).cast("long").alias(alias or name)
 
 
@@ -91,13 +90,20 @@ def matched_totals(
     Inner join on text codes: codes without a boundary and boundaries without
     census rows drop out; NULL codes never match. Adds ``prov_id`` and
     ``muni_id`` as integers and the requested boundary columns unchanged.
+    A matched code that ``vintage`` repeats fails the job, since its people
+    would count twice.
     """
     totals = section_totals(census, indicators)
     layer = boundaries if vintage is None else boundaries_of(boundaries, vintage)
+    if vintage is not None:
+        repeated = layer.groupBy("id_ine").count().where("count > 1").select(F.col("id_ine").alias(KEY), F.lit(True).alias("repeated"))
+        once = F.when(F.col("repeated"), F.raise_error(F.concat(F.lit("more than one boundary of code "), KEY)).cast("boolean"))
+        totals = totals.join(repeated, KEY, "left").where(F.coalesce(once, F.lit(True))).drop("repeated")
     bounds = layer.select("id_ine", *boundary_columns)
     joined = totals.join(bounds, totals[KEY] == bounds["id_ine"], "inner")
     return joined.select(
-        _province_code("id_ine").cast("int").alias("prov_id"),
+        # A filter on the province also reaches codes that match nothing, which may be no numbers.
+        _province_code("id_ine").try_cast("int").alias("prov_id"),
         F.col("id_ine").cast("int").alias("muni_id"),
         "id_ine",
         "rows",
@@ -180,16 +186,18 @@ def unmatched_sections(census: DataFrame, boundaries: DataFrame, vintage: str =
 
     The anti-join runs on per-(member, code) partial sums, so the census is
     reduced map-side before anything shuffles; NULL codes form their own group.
+    A malformed count in an unmatched row fails the job.
     """
     rows = census_members(census)
     grouped = (
         rows.select("member", municipality_code(F.col("cpro"), F.col("cmun")).alias("muni_key"), POPULATION)
+        .withColumn(f"{POPULATION}_parsed", try_count(F.col(POPULATION)))
         .groupBy("member", "muni_key")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(try_count(F.col(POPULATION))).alias("total_pop"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(f"{POPULATION}_parsed").alias(POPULATION), _bad_count(POPULATION).alias(_bad_flag(POPULATION)))
     )
     codes = boundaries_of(boundaries, vintage).select(F.col("id_ine").alias("muni_key")).where(F.col("muni_key").isNotNull())
     return grouped.join(codes.distinct(), "muni_key", "left_anti").select(
-        "member", "muni_key", "rows", F.col("total_pop").cast("long").alias("total_pop")
+        "member", "muni_key", "rows", checked_sum(POPULATION, "total_pop")
     )
 
 
@@ -206,54 +214,18 @@ def unmatched_boundaries(census: DataFrame, boundaries: DataFrame, vintage: str
     )
 
 
-def section_boundary_join(
-    census: DataFrame,
-    boundaries: DataFrame,
-    vintage: str = CENSUS_VINTAGE,
-    broadcast_rows: int = JOIN_BROADCAST_ROWS,
-    hot_rows: int = HOT_CODE_ROWS,
-) -> DataFrame:
+def section_boundary_join(census: DataFrame, boundaries: DataFrame, vintage: str = CENSUS_VINTAGE) -> DataFrame:
     """Each census section paired with every boundary of ``vintage`` that has its code.
 
-    A row-level inner join: repeated census lines give repeated pairs. The
-    census side is skewed (one code can hold a third of all rows), so it is
-    never shuffled on the code when that can be avoided:
-
-    - the boundary side (code, name and stored area, no geometry) is counted
-      and broadcast to the census scan when it holds at most
-      ``broadcast_rows`` rows, which a municipal layer always does;
-    - a larger layer is joined in two parts: codes with more than
-      ``hot_rows`` census rows (found by a partial count per code, so at most
-      total rows / ``hot_rows`` of them) take their boundaries by broadcast,
-      and all other rows take part in a shuffle join on the code, where no
-      partition can be larger than ``hot_rows`` rows per code.
+    A row-level inner join: repeated census lines give repeated pairs. One code can
+    hold a third of all census rows. Spark sends the boundaries (code, name and stored
+    area, no geometry) to the census rows while they are few, as a municipal layer is,
+    and otherwise splits the partitions of such codes.
     """
-    rows = census_members(census).select(
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY)]
-    )
+    rows = census_members(census).select(*[null_if_empty(F.col(c)).alias(c) for c in ("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY)])
     keyed = rows.withColumn(KEY, municipality_code(F.col("cpro"), F.col("cmun")))
     bounds = boundaries_of(boundaries, vintage).select("id_ine", "rotulo", "st_area_sh")
-    columns = ("cpro", "cmun", "dist", "secc", POPULATION, UNIVERSITY, "id_ine", "rotulo", "st_area_sh")
-
-    def pair(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, left[KEY] == right["id_ine"], "inner").select(*columns)
-
-    if bounds.count() <= broadcast_rows:
-        return pair(keyed, F.broadcast(bounds))
-    hot = (
-        keyed.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(F.col(KEY).alias("id_ine"))
-    )
-    hot_bounds = bounds.join(hot, "id_ine", "left_semi")
-    if hot.count() > broadcast_rows or hot_bounds.count() > broadcast_rows:
-        return pair(keyed, bounds)
-    hot_part = pair(keyed, F.broadcast(hot_bounds))
-    cold_rows = keyed.join(F.broadcast(hot.withColumnRenamed("id_ine", KEY)), KEY, "left_anti")
-    cold_bounds = bounds.join(F.broadcast(hot), "id_ine", "left_anti")
-    return hot_part.unionByName(pair(cold_rows, cold_bounds))
+    return keyed.join(bounds, keyed[KEY] == bounds["id_ine"]).drop(KEY)
 
 
 def population_density(stats: DataFrame, province: int) -> DataFrame:

@@ -98,10 +98,11 @@ def full_build(
     province: int = 28,
     n: int = provinces.TOP_N,
     vintage: str = municipal.CENSUS_VINTAGE,
+    members: list[str] | None = None,
 ) -> BuildResult:
     """The whole run from the two archives.
 
-    Loads the census members and the boundary layer of ``vintage`` into
+    Loads the 19 census members (or exactly ``members``) and the boundary layer of ``vintage`` into
     their tables, reports the census row count, rebuilds and validates
     ``census_stats`` from the stored tables, and answers the density question
     for ``province`` and the top-``n`` university question, storing both
@@ -109,7 +110,7 @@ def full_build(
     part way ends in the same state.
     """
     target = as_store(spark, store)
-    census_t, rows = loads.load_census_archive(spark, census_archive, target, name=CENSUS_TABLE)
+    census_t, rows = loads.load_census_archive(spark, census_archive, target, members, CENSUS_TABLE)
     bounds_t = loads.load_boundary_layer(spark, boundary_archive, target, vintage, name=BOUNDARY_TABLE)
     return _answer(census_t, bounds_t, rows, target, province, n, vintage)
 

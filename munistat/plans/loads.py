@@ -1,8 +1,8 @@
 """Load jobs: census archive and boundary layer from their files into stored tables.
 
 Both read their archives in parallel through this package's Spark data
-sources and write Parquet tables in overwrite mode, so running a load again,
-or after a stop part way, leaves the same table.
+sources and write Parquet tables, by default in overwrite mode, so that running
+a load again, or after a stop part way, leaves the same table.
 """
 
 from __future__ import annotations
@@ -24,35 +24,42 @@ BOUNDARY_TABLE = "muni"
 # Attribute columns of a municipal boundary layer, in table order.
 BOUNDARY_ATTRIBUTES = ["feature_id", "id_ine", "rotulo", "st_area_sh", "st_length_sh"]
 
-# Member names of the 19 community files, as one pattern.
-CENSUS_MEMBER_PATTERN = "|".join(re.escape(m) for m in CENSUS_MEMBERS)
+# Columns without which a census file cannot be matched or counted.
+NEEDED_COLUMNS = ["cpro", "cmun", "t1_1"]
 
 
-def read_census_archive(spark: SparkSession, archive: str, members: list[str] | None = None) -> DataFrame:
-    """The census rows of an archive, aligned by name to the sample member's header.
+def read_census_archive(spark: SparkSession, archive: str, members: list[str] | None = None, sample: str = SAMPLE_MEMBER) -> DataFrame:
+    """The census rows of an archive, or of plain CSV files, aligned by name to a sample member's header.
 
-    Reads the community members present in the archive (or exactly
-    ``members``, each of which must exist); other members, such as copies,
-    are ignored. The sample member's header gives the columns: a column a
-    member lacks is NULL and an extra one is dropped. Values stay text exactly
-    as written, empty fields NULL. A truncated or unreadable member fails the job.
+    All 19 community members must be there, or exactly ``members`` if given;
+    other members, such as copies, are ignored. The header of ``sample`` gives the
+    columns: a column a member lacks is NULL and an extra one is dropped. Values
+    stay text exactly as written, empty fields NULL. A missing, truncated or
+    unreadable member fails the job, as does one without a code or population column.
     """
-    df = read_zip_csv(
-        spark,
-        archive,
-        members=members,
-        member_pattern=None if members else CENSUS_MEMBER_PATTERN,
-        header_from=SAMPLE_MEMBER if members is None or SAMPLE_MEMBER in members else None,
-        member_column=None,
-    )
-    return census_columns(df)
+    members = CENSUS_MEMBERS if members is None else members
+    rows = read_zip_csv(spark, archive, members=members, header_from=sample if sample in members else None, member_column=None, required=NEEDED_COLUMNS)
+    return census_columns(rows)
 
 
 def load_census_archive(
-    spark: SparkSession, archive: str, store: TableStore, members: list[str] | None = None, name: str = CENSUS_TABLE
+    spark: SparkSession,
+    archive: str,
+    store: TableStore,
+    members: list[str] | None = None,
+    name: str = CENSUS_TABLE,
+    overwrite: bool = True,
+    sample: str = SAMPLE_MEMBER,
 ) -> tuple[DataFrame, int]:
-    """Loads the census archive into table ``name`` (overwrite) and returns the table and its row count."""
-    store.overwrite(read_census_archive(spark, archive, members), name)
+    """Loads the census archive into table ``name`` and returns the table and its row count.
+
+    With ``overwrite=False`` the rows are added to those already there.
+    """
+    rows = read_census_archive(spark, archive, members, sample)
+    if overwrite:
+        store.overwrite(rows, name)
+    else:
+        store.append(rows, name)
     table = store.read(spark, name)
     return table, table.count()
 
@@ -80,4 +87,5 @@ def load_boundary_layer(
 
 def census_columns(df: DataFrame) -> DataFrame:
     """The census table's columns in header order; columns missing from ``df`` are NULL."""
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in HEADER_COLUMNS])
+    present = {c.lower() for c in df.columns}
+    return df.select(*[F.col(c).alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in HEADER_COLUMNS])

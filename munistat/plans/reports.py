@@ -211,9 +211,10 @@ GROUP BY cpro
 
 
 def register_tables(spark: SparkSession, tables_dir: str) -> None:
-    """Registers the loaded census as ``census_data_2011`` and the 2011 boundaries as ``muni``."""
+    """Registers the loaded census as ``census_data_2011``, the 2011 boundaries as ``muni`` and the municipal statistics as ``census_stats``."""
     census_table(spark, tables_dir).createOrReplaceTempView("census_data_2011")
     municipal.boundaries_of(tables.boundaries(spark, tables_dir)).createOrReplaceTempView("muni")
+    municipal_statistics(spark, tables_dir).createOrReplaceTempView("census_stats")
 
 
 def sql_query(spark: SparkSession, tables_dir: str, statement: str = CPRO_TOTALS_SQL, args: dict | None = None) -> DataFrame:

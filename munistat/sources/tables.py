@@ -81,6 +81,8 @@ class TableStore:
         ``overwrite=False`` an existing table is an error.
         """
         spark = df.sparkSession
+        if not overwrite and _exists(spark, self.path(name)):
+            raise FileExistsError(f"table {name} exists")
         staging = self.path(f"_staging_{name}_{uuid.uuid4().hex}")
         try:
             df.write.mode("errorifexists").parquet(staging)
@@ -105,6 +107,11 @@ class TableStore:
         _remove_own_folder(spark, staging)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this process created, through the path's own file system."""
     jvm = spark.sparkContext._jvm

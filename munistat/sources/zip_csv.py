@@ -1,4 +1,4 @@
-"""CSV members of ZIP archives as a Spark data source.
+"""CSV files, plain or as members of ZIP archives, as a Spark data source.
 
 A census archive is a ZIP holding one CSV file per autonomous community. Spark's
 CSV reader cannot look inside a ZIP, and ``binaryFile`` would hold a whole
@@ -6,45 +6,39 @@ archive in one row. This source reads the archive's directory on the driver
 (only the central directory and each member's header line are read there) and
 makes one input partition per (archive, member); each task streams its member
 through ``pyarrow.csv`` and yields Arrow record batches, so the rows never pass
-through the driver and memory per task is bounded by the batch size.
-
-Columns bind by header name, never by position: each member's own header
-names its columns, a column the member lacks is NULL, and with a fixed schema
-(``header_from`` or a user schema) extra member columns are dropped. Every
-value is text exactly as written; empty fields (quoted or not) are NULL.
-
-A member larger than ``splitBytes`` (uncompressed) is read by several tasks,
-each owning the records that begin in its byte range. A deflated stream can
-only be decompressed from its start, so each of these tasks decompresses up to
-the end of its range and keeps only the quote count of the part before it
-(record boundaries depend on the quotes before them); the parsing and
-conversion, which cost most, are shared. Convert the archive to Parquet once
-(the census load does) and query that.
+through the driver and memory per task is bounded by the batch size. A path that
+ends in ``.csv`` is a plain file, read as a member of its own name.
+
+Columns bind by header name without regard to case, never by position: each
+member's own header names its columns, a column the member lacks is NULL, and
+with a fixed schema (``header_from`` or a user schema) extra member columns are
+dropped. Every value is text exactly as written; empty fields (quoted or not)
+are NULL, and so are the fields that a short line lacks at its end. A line with
+too many fields fails the scan.
+
+A deflated member can only be decompressed from its start, so one task reads it
+whole. Convert large archives to Parquet once (the census load does) and query that.
 Archive paths must be readable from every executor: local or shared-mount
 paths, or any URI that ``pyarrow.fs`` opens (``s3://``, ``gs://``, ``hdfs://``).
 
 Options:
 
 ``path``
-    One archive, or several separated by commas; ``*`` globs are expanded for local paths.
+    One archive or CSV file, or several separated by commas; ``*`` globs are expanded for local paths.
 ``members``
-    Comma-separated member names to read. Each must exist in every archive or the scan fails.
+    Comma-separated member names to read. Each must exist in every archive, or among the plain files.
 ``memberPattern``
     Regular expression a member name must match in full (default: names ending in ``.csv``).
 ``headerFrom``
     Member whose header gives the columns; default is the union of all read headers in order.
+``requiredColumns``
+    Comma-separated columns that every member must have, or the scan fails.
 ``memberColumn``
     Name of an added column holding the member's file name (default ``member``; empty for none).
 ``encoding``
     Text encoding of the members (default ``utf-8``).
 ``delimiter``
     Field delimiter (default ``,``).
-``splitBytes``
-    Uncompressed member size above which a member is split into byte ranges
-    (default 128 MiB; 0 reads every member in one task). Only for encodings in
-    which quote and line-feed bytes are single characters (UTF-8, Latin-1).
-``maxRanges``
-    Most ranges per member (default 64); a larger member gets larger ranges.
 """
 
 from __future__ import annotations
@@ -52,25 +46,21 @@ from __future__ import annotations
 import csv
 import glob
 import io
-import itertools
+import os
 import re
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 FORMAT = "zipcsv"
 
-# Uncompressed member size above which a member is read by several tasks, one byte range each.
-DEFAULT_SPLIT_BYTES = 1 << 27
-
-# Most byte ranges per member: each range task decompresses the member up to its range, so the
-# decompression work grows with the number of ranges; larger members get larger ranges instead.
-DEFAULT_MAX_RANGES = 64
+# Bytes parsed at once; a record must fit.
+BLOCK_BYTES = 16 << 20
 
 
 def open_binary(path: str):
@@ -115,103 +105,25 @@ def read_header(stream, encoding: str, delimiter: str) -> list[str]:
 
 @dataclass(frozen=True)
 class MemberPartition(InputPartition):
-    """Records of one archive member that start in uncompressed bytes ``[start, stop)``.
-
-    ``stop`` of -1 means the whole member. A large member is cut into several
-    ranges so that several tasks share its parsing.
-    """
+    """One member of an archive, or a plain file."""
 
     archive: str
     member: str
-    start: int = 0
-    stop: int = -1
-
-
-# Encodings whose quote and line-feed bytes never occur inside a multi-byte character.
-RANGE_SAFE_ENCODINGS = ("utf-8", "utf8", "ascii", "latin-1", "latin1", "iso-8859-1", "iso-8859-15", "cp1252")
-
-# Bytes decompressed per step when locating record boundaries.
-SCAN_CHUNK = 1 << 22
-
-
-def record_boundaries(chunk: bytes, offset: int, parity: int) -> tuple[np.ndarray, int]:
-    """Absolute positions of the line feeds in ``chunk`` that end a CSV record, and the quote parity after it.
-
-    A line feed ends a record when an even number of quote characters precede
-    it in the stream (doubled quotes inside a quoted field count twice, so the
-    parity is right). ``parity`` is the quote parity before ``chunk``, which
-    starts at stream position ``offset``.
-    """
-    arr = np.frombuffer(chunk, np.uint8)
-    quotes = np.cumsum(arr == 34)
-    feeds = np.flatnonzero(arr == 10)
-    ends = feeds[((parity + quotes[feeds]) & 1) == 0] + offset
-    return ends, int((parity + (quotes[-1] if len(quotes) else 0)) & 1)
 
 
-def owned_bytes(stream, start: int, stop: int, chunk_size: int = SCAN_CHUNK):
-    """The bytes of the records of a CSV stream that begin in ``[start, stop)``, header record excluded.
+def is_plain(path: str) -> bool:
+    return path.lower().endswith(".csv")
 
-    Records begin at position 0 (the header) and right after every line feed
-    that ends a record. The stream is read from its beginning, since record
-    boundaries depend on the quotes before them; only the quote count of the
-    skipped part is kept. Yields byte strings in order.
-    """
-    low = max(start, 1)
-    offset, parity = 0, 0
-    begin = None
-    while True:
-        chunk = stream.read(chunk_size)
-        if not chunk:
-            return
-        end_of_chunk = offset + len(chunk)
-        if begin is None:
-            if end_of_chunk <= low - 1:
-                parity = (parity + chunk.count(b'"')) & 1
-                offset = end_of_chunk
-                continue
-            ends, after = record_boundaries(chunk, offset, parity)
-            later = ends[ends >= low - 1]
-            if not len(later):
-                parity, offset = after, end_of_chunk
-                continue
-            begin = int(later[0]) + 1
-            if begin >= stop:
-                return
-        if end_of_chunk <= stop - 1:
-            yield chunk[max(begin - offset, 0) :]
-            parity = (parity + chunk.count(b'"')) & 1
-            offset = end_of_chunk
-            continue
-        ends, after = record_boundaries(chunk, offset, parity)
-        last = ends[ends >= stop - 1]
-        if len(last):
-            yield chunk[max(begin - offset, 0) : int(last[0]) + 1 - offset]
-            return
-        yield chunk[max(begin - offset, 0) :]
-        parity, offset = after, end_of_chunk
-
-
-class _ChunkStream(io.RawIOBase):
-    """A readable binary stream over an iterator of byte strings."""
 
-    def __init__(self, chunks):
-        self._chunks = iter(chunks)
-        self._buf = b""
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, b) -> int:
-        while not self._buf:
-            try:
-                self._buf = next(self._chunks)
-            except StopIteration:
-                return 0
-        n = min(len(b), len(self._buf))
-        b[:n] = self._buf[:n]
-        self._buf = self._buf[n:]
-        return n
+@contextmanager
+def open_member(archive: str, member: str) -> Iterator:
+    """The bytes of a member as a stream."""
+    with open_binary(archive) as f:
+        if is_plain(archive):
+            yield f
+        else:
+            with zipfile.ZipFile(f) as z, z.open(member) as m:
+                yield m
 
 
 @dataclass(frozen=True)
@@ -223,8 +135,7 @@ class _Options:
     member_column: str | None
     encoding: str
     delimiter: str
-    split_bytes: int
-    max_ranges: int
+    required: list[str]
 
     @staticmethod
     def parse(options: dict) -> "_Options":
@@ -241,39 +152,30 @@ class _Options:
             member_column=member_column or None,
             encoding=options.get("encoding", "utf-8"),
             delimiter=options.get("delimiter", ","),
-            split_bytes=int(options.get("splitBytes", DEFAULT_SPLIT_BYTES)),
-            max_ranges=max(int(options.get("maxRanges", DEFAULT_MAX_RANGES)), 1),
+            required=[c for c in (s.strip().lower() for s in options.get("requiredColumns", "").split(",")) if c],
         )
 
 
 def _list_members(opts: _Options) -> list[MemberPartition]:
     """The (archive, member) pairs to read, checked against the requested members."""
-    parts: list[MemberPartition] = []
-    matcher = re.compile(opts.pattern)
-    for archive in opts.paths:
-        with open_binary(archive) as f, zipfile.ZipFile(f) as z:
-            sizes = {i.filename: i.file_size for i in z.infolist() if not i.is_dir()}
-        names = list(sizes)
-        if opts.members is not None:
-            missing = [m for m in opts.members if m not in names]
-            if missing:
-                raise FileNotFoundError(f"archive {archive} lacks member(s) {', '.join(missing)}")
-            chosen = [n for n in names if n in set(opts.members)]
+    found: dict[str, list[MemberPartition]] = {}
+    for path in opts.paths:
+        if is_plain(path):
+            found.setdefault("plain files", []).append(MemberPartition(path, os.path.basename(path)))
         else:
-            chosen = [n for n in names if matcher.fullmatch(n)]
-        splittable = opts.encoding.lower() in RANGE_SAFE_ENCODINGS and opts.split_bytes > 0
-        for n in chosen:
-            if splittable and sizes[n] > opts.split_bytes:
-                step = max(opts.split_bytes, -(-sizes[n] // opts.max_ranges))
-                bounds = list(range(0, sizes[n], step)) + [sizes[n] + 1]
-                parts.extend(MemberPartition(archive, n, a, b) for a, b in zip(bounds[:-1], bounds[1:]))
-            else:
-                parts.append(MemberPartition(archive, n))
-    return parts
+            with open_binary(path) as f, zipfile.ZipFile(f) as z:
+                found[path] = [MemberPartition(path, i.filename) for i in z.infolist() if not i.is_dir()]
+    if opts.members is None:
+        return [m for members in found.values() for m in members if re.fullmatch(opts.pattern, m.member)]
+    for path, members in found.items():
+        missing = set(opts.members) - {m.member for m in members}
+        if missing:
+            raise FileNotFoundError(f"{path}: no member {', '.join(sorted(missing))}")
+    return [m for members in found.values() for m in members if m.member in opts.members]
 
 
 def _member_header(archive: str, member: str, encoding: str, delimiter: str) -> list[str]:
-    with open_binary(archive) as f, zipfile.ZipFile(f) as z, z.open(member) as m:
+    with open_member(archive, member) as m:
         return read_header(m, encoding, delimiter)
 
 
@@ -293,13 +195,13 @@ class ZipCsvDataSource(DataSource):
                 raise FileNotFoundError(f"header member {opts.header_from} is not among the members read")
         else:
             source = parts
-        names: list[str] = []
+        found: dict[str, str] = {}
         for p in source:
             for c in _member_header(p.archive, p.member, opts.encoding, opts.delimiter):
-                if c not in names and c != opts.member_column:
-                    names.append(c)
+                found.setdefault(c.lower(), c)
+        found.pop((opts.member_column or "").lower(), None)
         fields = [StructField(opts.member_column, StringType(), False)] if opts.member_column else []
-        return StructType(fields + [StructField(c, StringType(), True) for c in names])
+        return StructType(fields + [StructField(c, StringType(), True) for c in found.values()])
 
     def reader(self, schema: StructType) -> "ZipCsvReader":
         return ZipCsvReader(_Options.parse(self.options), schema)
@@ -319,49 +221,57 @@ class ZipCsvReader(DataSourceReader):
 
         opts = self.opts
         names = [f.name for f in self.schema.fields]
-        with open_binary(partition.archive) as f, zipfile.ZipFile(f) as z:
-            with z.open(partition.member) as m:
-                header = read_header(m, opts.encoding, opts.delimiter)
-            if not header:
-                return
-            # Columns are renamed positionally to c0..cn so repeated or odd header names stay readable.
-            slots = [f"c{i}" for i in range(len(header))]
-            position = {}
-            for i, h in enumerate(header):
-                position.setdefault(h, i)
-            ranged = partition.stop >= 0
-            read_options = pacsv.ReadOptions(
-                column_names=slots, skip_rows=0 if ranged else 1, encoding=opts.encoding, block_size=1 << 22
-            )
-            parse_options = pacsv.ParseOptions(delimiter=opts.delimiter, newlines_in_values=True)
-            convert_options = pacsv.ConvertOptions(
-                column_types={s: pa.string() for s in slots},
-                null_values=[""],
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=True,
+        header = _member_header(partition.archive, partition.member, opts.encoding, opts.delimiter)
+        if not header:
+            return
+        position: dict[str, int] = {}
+        for i, h in enumerate(header):
+            position.setdefault(h.lower(), i)
+        lacking = [c for c in opts.required if c not in position]
+        if lacking:
+            raise ValueError(f"{partition.member} of {partition.archive} has no column {', '.join(lacking)}")
+        # Columns are renamed positionally to c0..cn so repeated or odd header names stay readable.
+        slots = [f"c{i}" for i in range(len(header))]
+        short: list[str] = []
+
+        def set_aside(row: pacsv.InvalidRow) -> str:
+            if row.actual_columns > row.expected_columns:
+                return "error"
+            short.append(row.text)
+            return "skip"
+
+        def batch_of(columns: list[pa.Array], rows: int) -> pa.RecordBatch:
+            found = []
+            for name in names:
+                if name == opts.member_column:
+                    found.append(pa.array([partition.member] * rows, pa.string()))
+                elif name.lower() in position:
+                    found.append(columns[position[name.lower()]])
+                else:
+                    found.append(pa.nulls(rows, pa.string()))
+            return pa.RecordBatch.from_arrays(found, names=names)
+
+        def padded() -> pa.RecordBatch:
+            rows = [next(csv.reader(io.StringIO(text, newline=""), delimiter=opts.delimiter), []) for text in short]
+            short.clear()
+            return batch_of([pa.array([r[i] or None if i < len(r) else None for r in rows], pa.string()) for i in range(len(header))], len(rows))
+
+        with open_member(partition.archive, partition.member) as m:
+            reader = pacsv.open_csv(
+                m,
+                read_options=pacsv.ReadOptions(column_names=slots, skip_rows=1, encoding=opts.encoding, block_size=BLOCK_BYTES, use_threads=False),
+                parse_options=pacsv.ParseOptions(delimiter=opts.delimiter, newlines_in_values=True, invalid_row_handler=set_aside),
+                convert_options=pacsv.ConvertOptions(
+                    column_types={s: pa.string() for s in slots}, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=True
+                ),
             )
-            with z.open(partition.member) as m:
-                source = m
-                if ranged:
-                    chunks = (c for c in owned_bytes(m, partition.start, partition.stop) if c)
-                    first = next(chunks, b"")
-                    if not first:
-                        return
-                    source = io.BufferedReader(_ChunkStream(itertools.chain([first], chunks)), SCAN_CHUNK)
-                reader = pacsv.open_csv(source, read_options=read_options, parse_options=parse_options, convert_options=convert_options)
-                for batch in reader:
-                    n = batch.num_rows
-                    if n == 0:
-                        continue
-                    columns = []
-                    for name in names:
-                        if name == opts.member_column:
-                            columns.append(pa.array([partition.member] * n, pa.string()))
-                        elif name in position:
-                            columns.append(batch.column(position[name]))
-                        else:
-                            columns.append(pa.nulls(n, pa.string()))
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
+            for batch in reader:
+                if batch.num_rows:
+                    yield batch_of(batch.columns, batch.num_rows)
+                if short:
+                    yield padded()
+        if short:
+            yield padded()
 
 
 def register(spark: SparkSession) -> None:
@@ -380,17 +290,16 @@ def read_zip_csv(
     member_column: str | None = "member",
     member_pattern: str | None = None,
     encoding: str = "utf-8",
-    split_bytes: int | None = None,
+    required: list[str] | None = None,
 ) -> DataFrame:
-    """Reads CSV members of one or more ZIP archives as text columns bound by header name.
+    """Reads CSV files, plain or in ZIP archives, as text columns bound by header name.
 
-    Members larger than ``split_bytes`` uncompressed (default 128 MiB) are
-    read by several tasks, one byte range each.
+    Fails if a member lacks one of the ``required`` columns.
     """
     register(spark)
     reader = spark.read.format(FORMAT).option("path", path).option("encoding", encoding)
-    if split_bytes is not None:
-        reader = reader.option("splitBytes", str(split_bytes))
+    if required is not None:
+        reader = reader.option("requiredColumns", ",".join(required))
     reader = reader.option("memberColumn", member_column or "")
     if members is not None:
         reader = reader.option("members", ",".join(members))

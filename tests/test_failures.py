@@ -85,7 +85,33 @@ def test_other_vintages_and_members_are_ignored(spark):
     assert [(r["total_pop"], r["ed_uni_pop"]) for r in rows] == [(3, 1)]
 
 
-def test_repeated_rows_are_exact_with_and_without_the_broadcast(spark):
+def test_unmatched_codes_never_fail_the_density(spark):
+    census = _census(spark, [(M1, "01", "28", "001", "01", "001", "7", "1"), (M1, "01", "AB", "001", "01", "001", "99999999999", "1")])
+    stats = municipal.municipality_rollup(census, _bounds(spark, [(1, "20110101", "28001", "A", 2.0, SQUARE)]))
+    assert [tuple(r) for r in municipal.population_density(stats, 28).collect()] == [(28001, "A", 7, 2.0, 3.5)]
+
+
+def test_repeated_boundaries_fail_every_municipal_answer(spark):
+    census = _census(spark, [(M1, "01", "28", "001", "01", "001", "7", "1")])
+    bounds = _bounds(spark, [(i, "20110101", "28001", "A", 2.0, SQUARE) for i in (1, 2)])
+    stats = municipal.municipality_rollup(census, bounds)
+    totals = provinces.province_rollup(stats)
+    for answer in (municipal.population_density(stats, 28), totals, provinces.share_rank(totals), municipal.density_all_provinces(census, bounds)):
+        with pytest.raises(Exception, match="more than one boundary of code 28001"):
+            answer.collect()
+    assert municipal.density_by_vintage(census, bounds).count() == 2
+    assert municipal.section_boundary_join(census, bounds).count() == 2
+
+
+def test_malformed_count_in_an_unmatched_row_fails_its_report(spark):
+    bounds = _bounds(spark, [(1, "20110101", "28001", "A", 2.0, SQUARE)])
+    for text in ("x7", "12\n"):
+        census = _census(spark, [(M1, "01", "28", "002", "01", "001", text, "1")])
+        with pytest.raises(Exception, match="not an integer count"):
+            municipal.unmatched_sections(census, bounds).collect()
+
+
+def test_repeated_rows_are_exact(spark):
     rows = [
         (M1, "01", "01", "001", "01", "001", "5", None),
         (M1, "01", "01", "001", "01", "001", "5", None),
@@ -100,6 +126,5 @@ def test_repeated_rows_are_exact_with_and_without_the_broadcast(spark):
     ]
     census = _census(spark, rows)
     want = [(M1, "01", "001", 2), ("C2011_ccaa02_Indicadores.csv", None, None, 3)]
-    for bound in (1_000_000, 0):
-        got = repeated_section_rows(census, broadcast_rows=bound).collect()
-        assert sorted((r["member"], r["cpro"], r["cmun"], r["copies"]) for r in got) == sorted(want, key=repr)
+    got = repeated_section_rows(census).collect()
+    assert sorted((r["member"], r["cpro"], r["cmun"], r["copies"]) for r in got) == sorted(want, key=repr)

@@ -47,7 +47,8 @@ def _snapshot(result):
 def test_full_build_stores_tables_and_answers_and_reruns_the_same(spark, archives):
     census, layers = archives
     store = TableStore(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    first = _snapshot(build.full_build(spark, census, layers, store))
+    members = [m for m in MEMBERS if "copia" not in m]
+    first = _snapshot(build.full_build(spark, census, layers, store, members=members))
     rows, stats, density, top = first
     assert rows == 7
     assert stats == [(1001, 3, 1, None), (7040, 40, None, 1.25), (15030, 10, 5, 2.0), (28079, 200, 30, 60.5)]
@@ -55,4 +56,7 @@ def test_full_build_stores_tables_and_answers_and_reruns_the_same(spark, archive
     assert top == [(1, 1, 3, 3), (7, None, 40, 1), (15, 5, 10, 2), (28, 30, 200, 4)]
     for table in (build.CENSUS_TABLE, build.BOUNDARY_TABLE, build.STATS_TABLE, build.DENSITY_TABLE, build.TOP_TABLE):
         assert store.read(spark, table).count() > 0
-    assert _snapshot(build.full_build(spark, census, layers, store)) == first
+    assert _snapshot(build.full_build(spark, census, layers, store, members=members)) == first
+    with pytest.raises(Exception, match="ccaa02"):
+        build.full_build(spark, census, layers, store)
+    assert store.read(spark, build.CENSUS_TABLE).count() == rows

@@ -1,4 +1,4 @@
-"""The section-to-boundary join gives the same pairs whichever way it runs."""
+"""Census sections paired with their boundaries, by broadcast and by shuffle."""
 
 from __future__ import annotations
 
@@ -9,24 +9,14 @@ from munistat.plans.statements import statement
 from munistat.sources import tables
 from tests.conftest import assert_same_rows, duckdb_rows
 
-# (broadcast_rows, hot_rows): broadcast of the layer, split with every code hot,
-# split with some codes hot, split with none hot, and the plain shuffle join.
-WAYS = [(2_000_000, 5_000_000), (0, 0), (0, 3), (0, 10**12), (-1, 0)]
 
-
-def _join(spark, tables_dir, broadcast_rows, hot_rows):
-    census = tables.census_sections(spark, tables_dir)
-    bounds = tables.boundaries(spark, tables_dir)
-    return municipal.section_boundary_join(census, bounds, broadcast_rows=broadcast_rows, hot_rows=hot_rows)
-
-
-@pytest.mark.parametrize("broadcast_rows,hot_rows", WAYS)
-def test_every_way_matches_statement(spark, sf_small, odd_dir, broadcast_rows, hot_rows):
-    for tables_dir in (sf_small, odd_dir):
-        want = duckdb_rows(tables_dir, statement("section_boundary_join"))
-        assert_same_rows(_join(spark, tables_dir, broadcast_rows, hot_rows), want)
-
-
-def test_small_layer_is_broadcast(spark, sf_small, capsys):
-    _join(spark, sf_small, 2_000_000, 5_000_000).explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_pairs_match_statement(spark, sf_small, odd_dir, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        for tables_dir in (sf_small, odd_dir):
+            joined = municipal.section_boundary_join(tables.census_sections(spark, tables_dir), tables.boundaries(spark, tables_dir))
+            assert_same_rows(joined, duckdb_rows(tables_dir, statement("section_boundary_join")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -8,7 +8,9 @@ import zipfile
 
 import pytest
 
-from munistat.plans.loads import read_census_archive
+from munistat.functions.codes import CENSUS_MEMBERS
+from munistat.plans.loads import load_census_archive, read_census_archive
+from munistat.sources.tables import TableStore
 from munistat.sources.zip_csv import read_zip_csv
 
 # Made-up census lines for the test; quoting, blanks and Unicode on purpose.
@@ -65,7 +67,7 @@ def test_census_load_reads_only_community_members(spark):
             "C2011_ccaa20_Indicadores.csv": header + "20,99,999,01,001,1\n",
         }
     )
-    df = read_census_archive(spark, path)
+    df = read_census_archive(spark, path, CENSUS_MEMBERS[:2])
     assert sorted(r["t1_1"] for r in df.collect()) == ["10", "20"]
     assert df.where("t12_5 IS NOT NULL").count() == 0
 
@@ -101,31 +103,58 @@ def test_missing_listed_member_fails(spark):
         read_zip_csv(spark, path, members=["a.csv", "missing.csv"]).count()
 
 
-def _random_member(seed: int, rows: int) -> str:
-    import random
-
-    rnd = random.Random(seed)
-    # Made-up field values for the test: quotes, commas, line breaks and accents.
-    pieces = ["a", "ñ", ",", '"', "\n", " ", "12", "x" * 30, "\r\n"]
-    lines = ["h1,h2,h3"]
-    for _ in range(rows):
-        fields = []
-        for _ in range(3):
-            v = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 6)))
-            if any(c in v for c in ',"\n\r'):
-                v = '"' + v.replace('"', '""') + '"'
-            fields.append(v)
-        lines.append(",".join(fields))
-    return "\n".join(lines) + ("\n" if seed % 2 else "")
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_split_member_reads_the_same_rows(spark, seed):
-    path = _archive({"big.csv": _random_member(seed, 3000), "small.csv": _random_member(seed + 10, 5)})
-    whole = read_zip_csv(spark, path, split_bytes=0)
-    assert whole.count() == 3005
-    for split in (97, 1000, 50_000):
-        ranged = read_zip_csv(spark, path, split_bytes=split)
-        assert ranged.rdd.getNumPartitions() > 2
-        cols = ["member", "h1", "h2", "h3"]
-        assert _rows(ranged, cols) == _rows(whole, cols)
+def test_stray_quotes_line_breaks_and_short_lines(spark):
+    # Made-up lines for the test: a quote inside plain text, a quoted line break, missing last fields.
+    text = 'h1,h2,h3\n1,tubo 5" roto,a\n2,"two\nlines, ""here""",b\n3,short\n4\n5,"",c'
+    rows = _rows(read_zip_csv(spark, _archive({"a.csv": text})), ["h1", "h2", "h3"])
+    assert rows == [
+        ("1", 'tubo 5" roto', "a"),
+        ("2", 'two\nlines, "here"', "b"),
+        ("3", "short", None),
+        ("4", None, None),
+        ("5", None, "c"),
+    ]
+
+
+def test_line_with_too_many_fields_fails(spark):
+    with pytest.raises(Exception, match="Expected 2 columns"):
+        read_zip_csv(spark, _archive({"a.csv": "h1,h2\n1,2,3\n"})).collect()
+
+
+def _census_files(header="cpro,cmun,t1_1"):
+    return {m: f"{header}\n{i:02d},001,{i}\n" for i, m in enumerate(CENSUS_MEMBERS, 1)}
+
+
+def test_all_members_are_needed(spark):
+    files = _census_files()
+    assert read_census_archive(spark, _archive(files)).count() == 19
+    del files[CENSUS_MEMBERS[6]]
+    with pytest.raises(Exception, match="ccaa07"):
+        read_census_archive(spark, _archive(files)).count()
+
+
+def test_headers_match_in_any_case(spark):
+    rows = read_census_archive(spark, _archive(_census_files("CPRO,Cmun,T1_1")))
+    assert sorted(int(r["t1_1"]) for r in rows.collect()) == list(range(1, 20))
+
+
+def test_member_without_a_needed_column_fails(spark):
+    files = _census_files() | {CENSUS_MEMBERS[3]: "cpro,cmun,other\n04,001,4\n"}
+    with pytest.raises(Exception, match="no column t1_1"):
+        read_census_archive(spark, _archive(files)).count()
+
+
+def test_plain_files_load_like_archives_and_append(spark):
+    files = _census_files()
+    archive = _archive(files)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    store = TableStore(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    zipped, rows = load_census_archive(spark, archive, store)
+    want = _rows(zipped, zipped.columns)
+    assert rows == 19
+    plain, rows = load_census_archive(spark, f"{folder}/*.csv", store)
+    assert rows == 19 and _rows(plain, plain.columns) == want
+    assert load_census_archive(spark, archive, store, overwrite=False)[1] == 38
