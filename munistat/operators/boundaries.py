@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munistat.functions.geometry import AREA_SCALE, planar_area, shape_counts, to_multipolygon
@@ -55,6 +55,12 @@ def promote_polygons(layer: DataFrame, polygon: str = "polygon", multipolygon: s
     return layer.select(*[c for c in layer.columns if c not in (polygon, multipolygon)], geom)
 
 
+def _shape_hash(geom: Column) -> Column:
+    """Hashes of a geometry's points and of how they form rings and parts; NULL for NULL."""
+    rings = F.transform(geom, lambda part: F.concat(F.array(F.size(part)), F.transform(part, F.size)))
+    return F.when(geom.isNotNull(), F.struct(F.xxhash64(geom, rings), F.hash(geom)))
+
+
 def boundary_changes(boundaries: DataFrame) -> DataFrame:
     """Municipal boundary changes between consecutive rows of the same code across vintages.
 
@@ -64,8 +70,8 @@ def boundary_changes(boundaries: DataFrame) -> DataFrame:
     per boundary row with at least one change:
 
     - ``renamed``, ``reshaped``, ``area_changed``: name, geometry or stored
-      area differ from the previous row (NULL-safe; geometry compared exactly
-      as stored);
+      area differ from the previous row (NULL-safe; geometry compared as
+      stored, by hashes of 96 bits);
     - ``appears``: the code's first row is in a later layer than the first
       layer of the table; ``ends``: its last row is in an earlier layer than
       the last one;
@@ -75,7 +81,7 @@ def boundary_changes(boundaries: DataFrame) -> DataFrame:
     scalar subqueries, so nothing is cross-joined.
     """
     rows = boundaries.where(F.col("id_ine").isNotNull()).select(
-        "feature_id", "vintage", "id_ine", "rotulo", "st_area_sh", "geom"
+        "feature_id", "vintage", "id_ine", "rotulo", "st_area_sh", _shape_hash(F.col("geom")).alias("shape")
     )
     by_code = Window.partitionBy("id_ine").orderBy("vintage", "feature_id")
     first_layer = boundaries.select(F.min("vintage")).scalar()
@@ -90,7 +96,7 @@ def boundary_changes(boundaries: DataFrame) -> DataFrame:
         F.lag("rotulo").over(by_code).alias("prev_name"),
         F.col("rotulo").alias("name"),
         (prev_vintage.isNotNull() & ~F.col("rotulo").eqNullSafe(F.lag("rotulo").over(by_code))).alias("renamed"),
-        (prev_vintage.isNotNull() & ~F.col("geom").eqNullSafe(F.lag("geom").over(by_code))).alias("reshaped"),
+        (prev_vintage.isNotNull() & ~F.col("shape").eqNullSafe(F.lag("shape").over(by_code))).alias("reshaped"),
         (prev_vintage.isNotNull() & ~F.col("st_area_sh").eqNullSafe(F.lag("st_area_sh").over(by_code))).alias("area_changed"),
         (prev_vintage.isNull() & (F.col("vintage") > first_layer)).alias("appears"),
         (next_vintage.isNull() & (F.col("vintage") < last_layer)).alias("ends"),

@@ -92,7 +92,11 @@ class _Layer:
     def exists(self, ext: str) -> bool:
         if self._zip is not None:
             return (self.stem + ext).lower() in self._names
-        return os.path.exists(os.path.join(self.container, self.stem + ext))
+        try:
+            with open_binary(os.path.join(self.container, self.stem + ext)):
+                return True
+        except FileNotFoundError:
+            return False
 
     def close(self):
         if self._zip is not None:
@@ -294,6 +298,10 @@ def geometry_array(geoms: list):
     return pa.ListArray.from_arrays(pa.array(geom_off, pa.int32()), parts, mask=mask)
 
 
+# Geometry bytes of a layer file after which a batch of records is handed on.
+BATCH_BYTES = 8 << 20
+
+
 @dataclass(frozen=True)
 class _Options:
     path: str
@@ -331,10 +339,13 @@ class ShapefileDataSource(DataSource):
 
     def schema(self) -> StructType:
         opts = _Options.parse(self.options)
-        container, stem = list_layers(opts.path, opts.pattern)[0]
-        with _Layer(container, stem) as layer, layer.open(".dbf") as f:
-            _n, _h, _r, fields = read_dbf_header(f)
-        out = [StructField(fd.name, fd.spark_type(), True) for fd in fields]
+        found: dict[str, StructField] = {}
+        for container, stem in list_layers(opts.path, opts.pattern):
+            with _Layer(container, stem) as layer, layer.open(".dbf") as f:
+                _n, _h, _r, fields = read_dbf_header(f)
+            for fd in fields:
+                found.setdefault(fd.name, StructField(fd.name, fd.spark_type(), True))
+        out = list(found.values())
         if opts.folder_column:
             out.insert(1 if out else 0, StructField(opts.folder_column, StringType(), True))
         return StructType(out + [StructField("geom", MULTIPOLYGON, True)])
@@ -379,8 +390,26 @@ class ShapefileReader(DataSourceReader):
             names = [f.name for f in self.schema.fields]
             by_name = {fd.name: fd for fd in fields}
             columns: dict[str, list] = {fd.name: [] for fd in fields}
-            geoms = []
+            geoms: list = []
+
+            def batch() -> pa.RecordBatch:
+                arrays, n = [], len(geoms)
+                for f in self.schema.fields:
+                    kind = {LongType(): pa.int64(), DoubleType(): pa.float64(), BooleanType(): pa.bool_()}.get(f.dataType, pa.string())
+                    if f.name == "geom":
+                        arrays.append(geometry_array(geoms))
+                    elif f.name == opts.folder_column:
+                        arrays.append(pa.array([folder] * n, pa.string()))
+                    elif f.name in by_name:
+                        arrays.append(pa.array(columns[f.name], kind))
+                    else:
+                        arrays.append(pa.nulls(n, kind))
+                for values in (geoms, *columns.values()):
+                    values.clear()
+                return pa.RecordBatch.from_arrays(arrays, names=names)
+
             with layer.open(".shp") as shp:
+                held = 0
                 for i, (offset, words) in enumerate(index):
                     row = rows[i * record_len : (i + 1) * record_len]
                     if row[:1] == b"*":
@@ -393,20 +422,12 @@ class ShapefileReader(DataSourceReader):
                     for fd in fields:
                         columns[fd.name].append(_value(fd, row[pos : pos + fd.length], encoding))
                         pos += fd.length
-        arrays = []
-        n = len(geoms)
-        for f in self.schema.fields:
-            if f.name == "geom":
-                arrays.append(geometry_array(geoms))
-            elif f.name == opts.folder_column:
-                arrays.append(pa.array([folder] * n, pa.string()))
-            elif f.name in by_name:
-                kind = {LongType(): pa.int64(), DoubleType(): pa.float64(), BooleanType(): pa.bool_()}.get(f.dataType, pa.string())
-                arrays.append(pa.array(columns[f.name], kind))
-            else:
-                arrays.append(pa.nulls(n))
-        if n:
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                    held += length
+                    if held > BATCH_BYTES:
+                        yield batch()
+                        held = 0
+            if geoms:
+                yield batch()
 
 
 # Longest field name a dBase table can hold.
