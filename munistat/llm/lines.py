@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 from munistat.llm.batches import settle
 from munistat.llm.components import components
 
-WORD_GROUPS = (8, 3)
+# Into how many groups the words are dealt, with the fewest and most words of such lines. Both
+# hold for lines of 24 to 30 words, so that two lines never miss each other for their lengths.
+WORD_GROUPS = {8: (24, 1 << 31), 3: (0, 30)}
 LEAST_WORDS = 2
 LEAST_GROUP_WORDS = 3
-MOST_DIFFERENT_BITS = 20
+MOST_DIFFERENT_BITS = 12
 MOST_CHANGED_WORDS = 0.2
-PIECES = 64
+PIECE_LINES = 10_000
 
 # A long counts the votes on three bits at once, in lanes of 16 bits; what lies above them
 # leaves room for two billion words. In lines of over 65,535 words, a lane may carry into the next.
 LANE_BITS = 16
-BITS = 3 * LANE_BITS
-_EVERY_LANE = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
+LANES = 3
+COUNTERS = 10
 
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\*#-_=+~^&%$@`\t\r"
 
@@ -50,19 +52,22 @@ def _fingerprints(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = lines.select("row", "doc_id", "at", normal_line(F.col("line")).alias("line"))
     words = lines.select("row", "doc_id", "at", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
     words = words.select("row", "doc_id", "at", "line", F.xxhash64("word").alias("word"))
-    votes = [F.sum(F.shiftrightunsigned("word", shift).bitwiseAND(F.lit(_EVERY_LANE))).alias(f"votes_{shift}") for shift in range(LANE_BITS)]
+    every_lane = F.lit(sum(1 << LANE_BITS * lane for lane in range(LANES)))
+    votes = [F.sum(F.shiftrightunsigned("word", at).bitwiseAND(every_lane)).alias(f"votes_{at}") for at in range(COUNTERS)]
     groups = [(count, group) for count in WORD_GROUPS for group in range(count)]
     own = [F.when(F.pmod("word", F.lit(count)) == group, F.col("word")) for count, group in groups]
     mixed = [F.bit_xor(word).alias(f"group_{i}") for i, word in enumerate(own)]
     sizes = [F.count(word).alias(f"size_{i}") for i, word in enumerate(own)]
     lines = words.groupBy("row", "doc_id", "at", "line").agg(F.count("*").alias("words"), *votes, *mixed, *sizes).where(F.col("words") >= LEAST_WORDS)
 
-    def bit(at: int) -> F.Column:
-        count = F.shiftrightunsigned(f"votes_{at % LANE_BITS}", at - at % LANE_BITS).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
-        return F.when(count * 2 > F.col("words"), F.lit(1 << at)).otherwise(F.lit(0))
+    def bit(at: int, lane: int) -> F.Column:
+        count = F.shiftrightunsigned(f"votes_{at}", LANE_BITS * lane).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
+        return F.when(count * 2 > F.col("words"), F.lit(1 << at * LANES + lane)).otherwise(F.lit(0))
 
-    blocks = [F.when(F.col(f"size_{i}") >= LEAST_GROUP_WORDS, F.xxhash64(F.lit(i), f"group_{i}")) for i in range(len(groups))]
-    return lines.select("doc_id", "at", "line", reduce(F.Column.bitwiseOR, map(bit, range(BITS))).alias("bits"), F.array_compact(F.array(*blocks)).alias("blocks"))
+    bits = reduce(F.Column.bitwiseOR, (bit(at, lane) for at in range(COUNTERS) for lane in range(LANES)))
+    useful = [(F.col(f"size_{i}") >= LEAST_GROUP_WORDS) & F.col("words").between(*WORD_GROUPS[count]) for i, (count, _) in enumerate(groups)]
+    blocks = [F.when(is_useful, F.xxhash64(F.lit(i), f"group_{i}")) for i, is_useful in enumerate(useful)]
+    return lines.select("doc_id", "at", "line", bits.cast("long").alias("bits"), F.array_compact(F.array(*blocks)).alias("blocks"))
 
 
 def _neighbours(rows: DataFrame, *group: str) -> DataFrame:
@@ -76,13 +81,16 @@ def _neighbours(rows: DataFrame, *group: str) -> DataFrame:
 def _candidates(prints: DataFrame) -> DataFrame:
     """Pairs of lines that share a block and differ in few bits.
 
-    Within a piece of a block, a line meets the first one and the one before it in
-    order of their bits; so do the first lines of the pieces. That is enough to connect
-    a group, and a block that very many lines share yields two pairs for each of them
-    instead of all pairs, in several tasks.
+    Within a block, a line meets the first one and the one before it in order of their
+    bits. That is enough to connect a group, and yields two pairs for each line instead of
+    all pairs. A block that very many lines share is cut into pieces for several tasks, whose
+    first lines meet in the same way.
     """
-    rows = prints.select("line", "bits", F.explode("blocks").alias("block")).withColumn("piece", F.pmod("line", F.lit(PIECES)))
-    inside = settle(_neighbours(rows, "block", "piece"))
+    rows = prints.select("line", "bits", F.explode("blocks").alias("block"))
+    large = rows.groupBy("block").count().where(F.col("count") > PIECE_LINES)
+    large = settle(large.select("block", F.ceil(F.col("count") / PIECE_LINES).alias("pieces")))
+    rows = rows.join(large, "block", "left").withColumn("piece", F.coalesce(F.pmod("line", "pieces"), F.lit(0)))
+    inside = settle(_neighbours(rows, "block", "piece").where("before IS NOT NULL OR pieces IS NOT NULL"))
     across = _neighbours(inside.where("before IS NULL").select("line", "bits", "block"), "block")
     columns = ["line", "bits", "before", "first"]
     met = inside.select(columns).union(across.select(columns)).where("before IS NOT NULL")
