@@ -45,15 +45,15 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def slices(array: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
-    """Consecutive slices of a string array with at most ``most_bytes`` of text each, or one row."""
+def slices(array: pa.Array, most_bytes: int = 1 << 20, most_rows: int = 1 << 20) -> Iterator[pa.Array]:
+    """Consecutive slices of a string array with at most ``most_rows`` rows and ``most_bytes`` of text each, or one row."""
     if len(array) == 0:
         return
     array = array.cast(pa.large_string())
     ends = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
     at = 0
     while at < len(array):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + most_bytes, "right")) - 1)
+        to = min(at + most_rows, max(at + 1, int(np.searchsorted(ends, ends[at] + most_bytes, "right")) - 1))
         yield array.slice(at, to - at)
         at = to
 

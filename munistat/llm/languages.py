@@ -20,6 +20,7 @@ from munistat.llm.words import flat_bytes
 from munistat.sources.workers import ship_package
 
 VECTOR_SIZE = 4096
+TEXTS_AT_ONCE = 128
 SAMPLE_PER_LANGUAGE = 500
 CENTROIDS = 4
 FARTHEST = 0.95
@@ -85,7 +86,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     def occurrences(batches: Batches) -> Batches:
         seen, count = np.zeros(VECTOR_SIZE, np.int64), 0
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), most_rows=TEXTS_AT_ONCE):
                 seen += (trigram_counts(part) > 0).sum(0)
                 count += len(part)
         yield pa.record_batch({"trigram": np.arange(VECTOR_SIZE + 1), "texts": np.append(seen, count)})
@@ -97,7 +98,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     rarity = np.log((1 + texts[-1]) / (1 + texts[:-1])).astype(np.float32) + np.float32(0.1)
 
     def centroids(group: pa.Table) -> pa.Table:
-        vectors = np.concatenate([text_vectors(part, rarity) for part in slices(group["text"].combine_chunks())])
+        vectors = np.concatenate([text_vectors(part, rarity) for part in slices(group["text"].combine_chunks(), most_rows=TEXTS_AT_ONCE)])
         means = cluster_means(vectors, CENTROIDS)
         return pa.table({"lang": [group["lang"][0].as_py()] * len(means), "mean": [m.astype("<f4").tobytes() for m in means]})
 
@@ -120,7 +121,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     def nearest(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for part in slices(texts):
+        for part in slices(texts, most_rows=TEXTS_AT_ONCE):
             cosines = text_vectors(part, model.rarity) @ columns
             langs += [model.languages[i] for i in cosines.argmax(1)]
             scores.append(cosines.max(1))
@@ -129,7 +130,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     ship_package(documents.sparkSession)
     known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
-    found = F.arrow_udf(nearest, "lang string, score double")(F.when(known, F.col(text))) if model.languages else F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if model.languages:
+        # Called nondeterministic, since Spark would otherwise run it again for each filter on its result.
+        found = F.arrow_udf(nearest, "lang string, score double").asNondeterministic()(F.when(known, F.col(text)))
+    else:
+        found = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     rows = documents.withColumn("lang_pred", found)
     score = F.when(known, F.col("lang_pred.score")).otherwise(0.0)
     return rows.withColumns({"score": score, "rejected": score < 1 - FARTHEST, "lang_pred": F.when(known, F.col("lang_pred.lang")).otherwise(UNKNOWN)})
