@@ -87,6 +87,11 @@ def municipality_code(cpro: Column, cmun: Column, width: int = MUNI_CODE_WIDTH)
     return F.concat(null_if_empty(cpro), F.lpad(null_if_empty(cmun), width, "0"))
 
 
+def clean_code(c: Column, width: int) -> Column:
+    """An area code of up to ``width`` digits, without outer spaces and filled up with '0'; NULL for other text."""
+    return F.when(F.trim(c).rlike(rf"^[0-9]{{1,{width}}}\z"), F.lpad(F.trim(c), width, "0"))
+
+
 def is_count(c: Column) -> Column:
     """True when the text is a valid count (digits, optional surrounding spaces)."""
     return c.rlike(COUNT_PATTERN)

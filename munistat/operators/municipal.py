@@ -47,8 +47,8 @@ def _bad_count(name: str) -> Column:
     return F.count(null_if_empty(F.col(name))) > F.count(F.col(f"{name}_parsed"))
 
 
-def section_totals(census: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    """Sums of the given indicators per municipality code over the 19 members.
+def section_totals(census: DataFrame, indicators: Sequence[str], *further: str) -> DataFrame:
+    """Sums of the given indicators per municipality code, and ``further`` columns, over the 19 members.
 
     Returns ``muni_key``, ``rows``, one bigint sum per indicator (NULL cells
     skipped, NULL when all are NULL; repeated lines count each time) and one
@@ -57,6 +57,7 @@ def section_totals(census: DataFrame, indicators: Sequence[str]) -> DataFrame:
     rows = census_members(census)
     present = set(rows.columns)
     keyed = rows.select(
+        *further,
         municipality_code(F.col("cpro"), F.col("cmun")).alias(KEY),
         *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in indicators],
     ).withColumns({f"{c}_parsed": try_count(F.col(c)) for c in indicators})
@@ -64,7 +65,7 @@ def section_totals(census: DataFrame, indicators: Sequence[str]) -> DataFrame:
     for c in indicators:
         aggs.append(F.sum(f"{c}_parsed").alias(c))
         aggs.append(_bad_count(c).alias(_bad_flag(c)))
-    return keyed.groupBy(KEY).agg(*aggs)
+    return keyed.groupBy(*further, KEY).agg(*aggs)
 
 
 def checked_sum(name: str, alias: str | None = None) -> Column:
@@ -93,7 +94,19 @@ def matched_totals(
     A matched code that ``vintage`` repeats fails the job, since its people
     would count twice.
     """
-    totals = section_totals(census, indicators)
+    return match_totals(section_totals(census, indicators), boundaries, indicators, vintage, boundary_columns)
+
+
+def added_totals(parts: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """Sums per municipality code from those of several parts of the census."""
+    sums = [F.sum(c).alias(c) for c in ("rows", *indicators)]
+    return parts.groupBy(KEY).agg(*sums, *[F.bool_or(_bad_flag(c)).alias(_bad_flag(c)) for c in indicators])
+
+
+def match_totals(
+    totals: DataFrame, boundaries: DataFrame, indicators: Sequence[str], vintage: str | None, boundary_columns: Sequence[str]
+) -> DataFrame:
+    """:func:`matched_totals` from sums per code instead of census rows."""
     layer = boundaries if vintage is None else boundaries_of(boundaries, vintage)
     if vintage is not None:
         repeated = layer.groupBy("id_ine").count().where("count > 1").select(F.col("id_ine").alias(KEY), F.lit(True).alias("repeated"))

@@ -59,6 +59,13 @@ class TableStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
+    def name_in_sql(self, spark: SparkSession, name: str) -> None:
+        """Makes the stored table known to SQL statements by its name; a temporary view of that name goes."""
+        spark.catalog.dropTempView(name)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{self.path(name)}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{self.path(name)}'")
+        spark.catalog.refreshTable(name)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Adds the rows, creating the table when absent. Nothing is deduplicated."""
         df.write.mode("append").parquet(self.path(name))
