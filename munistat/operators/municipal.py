@@ -15,6 +15,7 @@ carries a flag that turns into an error after the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,13 @@ def _bad_flag(name: str) -> str:
     return f"{name}__bad"
 
 
-def _bad_count(name: str) -> Column:
-    """Whether a group holds more texts than counts in a column, given as text and as parsed by its ``_parsed`` twin."""
-    return F.count(null_if_empty(F.col(name))) > F.count(F.col(f"{name}_parsed"))
+def _malformed(indicators: Sequence[str]) -> Column:
+    """A long with one bit for each column whose text isn't empty but gave no number in its ``_parsed`` twin."""
+    bits = [
+        F.when((F.col(c) != "") & F.col(f"{c}_parsed").isNull(), F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+        for i, c in enumerate(indicators)
+    ]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def section_totals(census: DataFrame, indicators: Sequence[str], *further: str) -> DataFrame:
@@ -61,11 +66,11 @@ def section_totals(census: DataFrame, indicators: Sequence[str], *further: str)
         municipality_code(F.col("cpro"), F.col("cmun")).alias(KEY),
         *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in indicators],
     ).withColumns({f"{c}_parsed": try_count(F.col(c)) for c in indicators})
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in indicators:
-        aggs.append(F.sum(f"{c}_parsed").alias(c))
-        aggs.append(_bad_count(c).alias(_bad_flag(c)))
-    return keyed.groupBy(*further, KEY).agg(*aggs)
+    sums = [F.sum(f"{c}_parsed").alias(c) for c in indicators]
+    # One mask for all indicators is faster than a flag for each.
+    totals = keyed.groupBy(*further, KEY).agg(F.count(F.lit(1)).alias("rows"), *sums, F.bit_or(_malformed(indicators)).alias("malformed"))
+    flags = [(F.getbit("malformed", F.lit(i)) == 1).alias(_bad_flag(c)) for i, c in enumerate(indicators)]
+    return totals.select(*further, KEY, "rows", *indicators, *flags)
 
 
 def checked_sum(name: str, alias: str | None = None) -> Column:
@@ -206,7 +211,7 @@ def unmatched_sections(census: DataFrame, boundaries: DataFrame, vintage: str =
         rows.select("member", municipality_code(F.col("cpro"), F.col("cmun")).alias("muni_key"), POPULATION)
         .withColumn(f"{POPULATION}_parsed", try_count(F.col(POPULATION)))
         .groupBy("member", "muni_key")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(f"{POPULATION}_parsed").alias(POPULATION), _bad_count(POPULATION).alias(_bad_flag(POPULATION)))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(f"{POPULATION}_parsed").alias(POPULATION), (F.bit_or(_malformed([POPULATION])) == 1).alias(_bad_flag(POPULATION)))
     )
     codes = boundaries_of(boundaries, vintage).select(F.col("id_ine").alias("muni_key")).where(F.col("muni_key").isNotNull())
     return grouped.join(codes.distinct(), "muni_key", "left_anti").select(
