@@ -1,36 +1,29 @@
 """Removing lines that repeat across a corpus, also where they differ slightly.
 
-Lines are compared without case, digits and punctuation. Each has a SimHash of its words.
-The words are also dealt to eight groups and, again, to three, which serve as pigeonholes:
-a changed word alters one or two of them, and lines that agree in another one meet there.
-If their SimHashes are similar, they are compared by edit distance, counted in words. Of each
-group of connected lines, the first occurrence stays. All of it is built from Spark's own functions.
+Lines are compared without case, digits and punctuation, and by words. All words of a line are put in one order that holds for the whole corpus,
+the longest first, since long words are rare. If edits to k words make two lines equal, each lacks
+at most k words of the other, so the first word that both have is among the first k + 1 of each:
+all such lines meet in the block of that word, and all lines of a block are compared. What differs
+too much by length or by a bit map of the words is left out; the edit distance decides on the
+rest. Of each group of connected lines, the first occurrence stays. All of it is built from Spark's
+own functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munistat.llm.batches import settle
 from munistat.llm.components import components
+from munistat.llm.near_copies import tiled
 
-# Into how many groups the words are dealt, with the fewest and most words of such lines. Both
-# hold for lines of 24 to 30 words, so that two lines never miss each other for their lengths.
-WORD_GROUPS = {8: (24, 1 << 31), 3: (0, 30)}
-LEAST_WORDS = 2
-LEAST_GROUP_WORDS = 3
-MOST_DIFFERENT_BITS = 12
 MOST_CHANGED_WORDS = 0.2
+# Lines of fewer words are like no other: a fifth of four words, or of three and one more, is none.
+LEAST_WORDS = 4
+CROWD_LINES = 64
 PIECE_LINES = 10_000
-
-# A long counts the votes on three bits at once, in lanes of 16 bits; what lies above them
-# leaves room for two billion words. In lines of over 65,535 words, a lane may carry into the next.
-LANE_BITS = 16
-LANES = 3
-COUNTERS = 10
+BITS = [f"bits_{part}" for part in range(4)]
 
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\*#-_=+~^&%$@`\t\r"
 
@@ -40,69 +33,73 @@ def normal_line(line: F.Column) -> F.Column:
     return F.trim(F.translate(F.lower(line), _IGNORED, ""))
 
 
-def _fingerprints(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words, without its text.
+def _words(line: str) -> F.Column:
+    """The words of a normal line."""
+    return F.filter(F.split(line, " "), lambda word: word != "")
+
+
+def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row per line of at least two words, without its text.
 
-    ``bits`` is the line's SimHash: each bit is set where more than half of its words have
-    it. ``blocks`` has a hash of each group of words that is large enough to tell lines apart.
+    ``words`` is their number. ``bits_0`` to ``bits_3`` have 256 bits, each of which the different
+    words that fall on it turn over. ``blocks`` are the words by which the line meets others.
     """
-    # The number of the row keeps rows with the same id apart, so that no word votes twice.
-    rows = documents.where(F.col(doc_id).isNotNull()).select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"), text)
-    lines = rows.select("row", "doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.select("row", "doc_id", "at", normal_line(F.col("line")).alias("line"))
-    words = lines.select("row", "doc_id", "at", F.xxhash64("line").alias("line"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
-    words = words.select("row", "doc_id", "at", "line", F.xxhash64("word").alias("word"))
-    every_lane = F.lit(sum(1 << LANE_BITS * lane for lane in range(LANES)))
-    votes = [F.sum(F.shiftrightunsigned("word", at).bitwiseAND(every_lane)).alias(f"votes_{at}") for at in range(COUNTERS)]
-    groups = [(count, group) for count in WORD_GROUPS for group in range(count)]
-    own = [F.when(F.pmod("word", F.lit(count)) == group, F.col("word")) for count, group in groups]
-    mixed = [F.bit_xor(word).alias(f"group_{i}") for i, word in enumerate(own)]
-    sizes = [F.count(word).alias(f"size_{i}") for i, word in enumerate(own)]
-    lines = words.groupBy("row", "doc_id", "at", "line").agg(F.count("*").alias("words"), *votes, *mixed, *sizes).where(F.col("words") >= LEAST_WORDS)
-
-    def bit(at: int, lane: int) -> F.Column:
-        count = F.shiftrightunsigned(f"votes_{at}", LANE_BITS * lane).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
-        return F.when(count * 2 > F.col("words"), F.lit(1 << at * LANES + lane)).otherwise(F.lit(0))
-
-    bits = reduce(F.Column.bitwiseOR, (bit(at, lane) for at in range(COUNTERS) for lane in range(LANES)))
-    useful = [(F.col(f"size_{i}") >= LEAST_GROUP_WORDS) & F.col("words").between(*WORD_GROUPS[count]) for i, (count, _) in enumerate(groups)]
-    blocks = [F.when(is_useful, F.xxhash64(F.lit(i), f"group_{i}")) for i, is_useful in enumerate(useful)]
-    return lines.select("doc_id", "at", "line", bits.cast("long").alias("bits"), F.array_compact(F.array(*blocks)).alias("blocks"))
-
-
-def _neighbours(rows: DataFrame, *group: str) -> DataFrame:
-    """Adds the lines ``before`` and ``first`` in order of their bits, both null for the first one."""
-    order = Window.partitionBy(*group).orderBy("bits", "line")
-    own = F.struct("line", "bits")
-    before = F.lag(own).over(order)
-    return rows.withColumns({"before": before, "first": F.when(before.isNotNull(), F.first(own).over(order))})
-
-
-def _candidates(prints: DataFrame) -> DataFrame:
-    """Pairs of lines that share a block and differ in few bits.
-
-    Within a block, a line meets the first one and the one before it in order of their
-    bits. That is enough to connect a group, and yields two pairs for each line instead of
-    all pairs. A block that very many lines share is cut into pieces for several tasks, whose
-    first lines meet in the same way.
+    rows = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    rows = rows.select("doc_id", "at", normal_line(F.col("line")).alias("line")).where("line <> ''")
+    rows = rows.select("doc_id", "at", F.xxhash64("line").alias("line"), _words("line").alias("every"))
+    longest_first = "transform(every, word -> shiftleft(255L - least(octet_length(word), 255), 48) | (xxhash64(word) & 281474976710655L))"
+    rows = rows.select("doc_id", "at", "line", F.size("every").alias("words"), F.sort_array(F.array_distinct(F.expr(longest_first))).alias("every")).where("words > 1")
+    bits = [F.expr(f"aggregate(every, 0L, (bits, word) -> if((word & 192) = {part << 6}, bits ^ shiftleft(1L, int(word & 63)), bits))") for part in range(len(BITS))]
+    blocks = F.when(F.col("words") >= LEAST_WORDS, F.slice("every", 1, _allowed(F.col("words")) + 1))
+    return rows.select("doc_id", "at", "line", "words", *[part.alias(name) for part, name in zip(bits, BITS, strict=True)], blocks.alias("blocks"))
+
+
+def _allowed(words: F.Column) -> F.Column:
+    """How many words may differ where the longer line has so many."""
+    return F.floor(words * MOST_CHANGED_WORDS).cast("int")
+
+
+def _may_be_alike(one: str, other: str) -> F.Column:
+    """False only for lines that differ too much: an edit turns over two bits at most."""
+    longer, shorter = (pick(f"{one}words", f"{other}words") for pick in (F.greatest, F.least))
+    bits = sum(F.bit_count(F.col(one + name).bitwiseXOR(F.col(other + name))) for name in BITS)
+    return (longer - shorter <= _allowed(longer)) & (bits <= 2 * _allowed(longer))
+
+
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _groups(documents: DataFrame, lines: DataFrame, distinct: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The connected groups of all alike lines, as ``item`` and ``component``.
+
+    In crowded blocks, each line first meets only one other. Lines that this connects need
+    no further comparison, so a large group of like lines does not cost all of its pairs.
     """
-    rows = prints.select("line", "bits", F.explode("blocks").alias("block"))
-    large = rows.groupBy("block").count().where(F.col("count") > PIECE_LINES)
-    large = settle(large.select("block", F.ceil(F.col("count") / PIECE_LINES).alias("pieces")))
-    rows = rows.join(large, "block", "left").withColumn("piece", F.coalesce(F.pmod("line", "pieces"), F.lit(0)))
-    inside = settle(_neighbours(rows, "block", "piece").where("before IS NOT NULL OR pieces IS NOT NULL"))
-    across = _neighbours(inside.where("before IS NULL").select("line", "bits", "block"), "block")
-    columns = ["line", "bits", "before", "first"]
-    met = inside.select(columns).union(across.select(columns)).where("before IS NOT NULL")
-    pairs = met.select("line", "bits", F.explode(F.array("before", "first")).alias("other"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits"))) <= MOST_DIFFERENT_BITS
-    return pairs.where(near & (F.col("line") != F.col("other.line"))).select(F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
+    own = ["line", "words", *BITS]
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") == F.col("first.at"))
+    rows = lines.where("blocks IS NOT NULL").join(distinct.select("line", "first"), "line").where(is_first)
+    rows = settle(rows.select(*own, F.explode("blocks").alias("shared")))
+    sizes = rows.groupBy("shared").agg(F.count("*").alias("size"), F.min(F.struct(*own)).alias("hub")).where("size > 1")
+    crowds = settle(sizes.where(F.col("size") > CROWD_LINES))
+    crowded = rows.join(crowds, "shared")
+    met = crowded.where((F.col("line") != F.col("hub.line")) & _may_be_alike("", "hub."))
+    links = settle(_similar(documents, settle(_ordered(met, "line", "hub.line")), distinct, doc_id, text))
+    grouped = settle(components(links))
+
+    rows = rows.join(grouped.withColumnRenamed("item", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+    mixed = rows.groupBy("shared").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rows = rows.join(mixed.select("shared", "size"), "shared")
+    tiles = settle(tiled(rows, "shared", F.ceil(F.col("size") / PIECE_LINES), "line").select("tile", "block", "low", "high", "component", *own))
+    once = "one.line < other.line AND one.component <> other.component AND (one.low = one.high OR one.block <> other.block)"
+    both = tiles.alias("one").join(tiles.alias("other"), (F.col("one.tile") == F.col("other.tile")) & F.expr(once) & _may_be_alike("one.", "other."))
+    more = _similar(documents, settle(_ordered(both, "one.line", "other.line")), distinct, doc_id, text)
+    return components(links.union(more))
 
 
 def _one_character_a_word(line: str) -> F.Column:
     """A string with one character, out of 36,864, for each word, so that edits count words."""
-    words = F.filter(F.split(line, " "), lambda word: word != "")
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x9000)) + 0x1000))
+    codes = F.transform(_words(line), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x9000)) + 0x1000))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -115,7 +112,7 @@ def _similar(documents: DataFrame, pairs: DataFrame, distinct: DataFrame, doc_id
     found = settle(found.where(F.xxhash64("words") == F.col("line")).select("line", _one_character_a_word("words")).dropDuplicates(["line"]))
     both = pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
     longer, shorter = F.greatest(F.length("words_a"), F.length("words_b")), F.least(F.length("words_a"), F.length("words_b"))
-    both = both.withColumn("allowed", F.floor(longer * MOST_CHANGED_WORDS).cast("int")).where(longer - shorter <= F.col("allowed"))
+    both = both.withColumn("allowed", _allowed(longer)).where(longer - shorter <= F.col("allowed"))
     return both.where("levenshtein(words_a, words_b, allowed) >= 0").select("a", "b")
 
 
@@ -125,14 +122,14 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     All rows and columns stay; ``text`` loses lines, and ``removed_lines`` is added
     or replaced. Earlier means a lower id, then a lower place in the text. Lines are
     alike when they are equal without case, digits and punctuation, or when edits to up
-    to a fifth of their words make them so. Lines of less than two words always stay. A
-    null text stays null, and rows with a null id stay as they are. Rows with the same id
-    count as one document.
+    to a fifth of their words make them so; all such lines are found. Lines of less than two
+    words always stay. A null text stays null, and rows with a
+    null id stay as they are. Rows with the same id count as one document.
     """
-    lines = settle(_fingerprints(documents, doc_id, text))
+    lines = settle(_lines(documents, doc_id, text))
     first = F.min(F.struct("doc_id", "at")).alias("first")
-    distinct = settle(lines.groupBy("line").agg(first, F.count("*").alias("rows"), F.any_value("bits").alias("bits"), F.any_value("blocks").alias("blocks")))
-    grouped = components(_similar(documents, settle(_candidates(distinct)), distinct, doc_id, text))
+    distinct = settle(lines.groupBy("line").agg(first, F.count("*").alias("rows")))
+    grouped = _groups(documents, lines, distinct, doc_id, text)
     grouped = settle(grouped.union(grouped.select("component", "component").distinct()).toDF("line", "component"))
     firsts = distinct.join(grouped, "line").select("component", "first").groupBy("component").agg(F.min("first").alias("stays"))
     grouped = grouped.join(firsts, "component").select("line", "stays")

@@ -32,6 +32,41 @@ def test_lines_with_changed_words(spark, monkeypatch):
     assert [found[i] for i in range(len(found))] == texts[:5] + [""] * (len(like) + len(hub)) + texts[-5:]
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+def without_like_lines(texts):
+    """One-line texts without those that a comparison of all pairs connects with an earlier one."""
+    words = [text.split() for text in texts]
+    group = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if group[i] != group[j] and word_edits(words[i], words[j]) <= max(len(words[i]), len(words[j])) // 5:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return ["" if group[i] != i else text for i, text in enumerate(texts)]
+
+
+def test_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWD_LINES", 8)
+    monkeypatch.setattr(module, "PIECE_LINES", 16)
+    rng = random.Random(11)
+    base = [prose(rng, n, 300) for n in (4, 5, 9, 10, 20, 35, 100) for _ in range(6)]
+    texts = base + [changed(rng, line, len(line.split()) // part) for line in base for part in (10, 10, 10)]
+    texts += [line + " more" for line in base] + [f"{prose(rng, 4, 300)} advertisement" for _ in range(60)]
+    texts = [line.translate(LETTERS) for line in texts]
+    want = without_like_lines(texts)
+    assert want.count("") > 60
+    found = left(table(spark, texts))
+    assert [found[i] for i in range(len(found))] == want
+
+
 def test_odd_rows(spark):
     df = odd_table(spark)
     found = drop_repeated_lines(df)
