@@ -53,16 +53,16 @@ def without_like_lines(texts):
     return ["" if group[i] != i else text for i, text in enumerate(texts)]
 
 
-def test_all_pairs(spark, monkeypatch):
+def test_all_pairs_at_the_limit(spark, monkeypatch):
     monkeypatch.setattr(module, "CROWD_LINES", 8)
     monkeypatch.setattr(module, "PIECE_LINES", 16)
     rng = random.Random(11)
     base = [prose(rng, n, 300) for n in (4, 5, 9, 10, 20, 35, 100) for _ in range(6)]
-    texts = base + [changed(rng, line, len(line.split()) // part) for line in base for part in (10, 10, 10)]
+    texts = base + [changed(rng, line, len(line.split()) // part) for line in base for part in (10, 5, 5)]
     texts += [line + " more" for line in base] + [f"{prose(rng, 4, 300)} advertisement" for _ in range(60)]
     texts = [line.translate(LETTERS) for line in texts]
     want = without_like_lines(texts)
-    assert want.count("") > 60
+    assert want.count("") > 120
     found = left(table(spark, texts))
     assert [found[i] for i in range(len(found))] == want
 
