@@ -1,6 +1,7 @@
 """Removing lines that repeat across a corpus, also where they differ slightly.
 
-Lines are compared without case, digits and punctuation, and by words. All words of a line are put in one order that holds for the whole corpus,
+Lines are compared without case, digits and punctuation, and by words; those in scripts without
+spaces by characters. All words of a line are put in one order that holds for the whole corpus,
 the longest first, since long words are rare. If edits to k words make two lines equal, each lacks
 at most k words of the other, so the first word that both have is among the first k + 1 of each:
 all such lines meet in the block of that word, and all lines of a block are compared. What differs
@@ -26,6 +27,7 @@ PIECE_LINES = 10_000
 BITS = [f"bits_{part}" for part in range(4)]
 
 _IGNORED = "0123456789.,;:!?\"'()[]{}<>|/\\*#-_=+~^&%$@`\t\r"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def normal_line(line: F.Column) -> F.Column:
@@ -34,12 +36,13 @@ def normal_line(line: F.Column) -> F.Column:
 
 
 def _words(line: str) -> F.Column:
-    """The words of a normal line."""
-    return F.filter(F.split(line, " "), lambda word: word != "")
+    """The words of a normal line, or its characters where its script has no spaces."""
+    characters = ~F.contains(line, F.lit(" ")) & F.col(line).rlike(_UNSPACED)
+    return F.filter(F.when(characters, F.split(line, "")).otherwise(F.split(line, " ")), lambda word: word != "")
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line of at least two words, without its text.
+    """One row per line that has any letters, without its text.
 
     ``words`` is their number. ``bits_0`` to ``bits_3`` have 256 bits, each of which the different
     words that fall on it turn over. ``blocks`` are the words by which the line meets others.
@@ -48,7 +51,7 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = rows.select("doc_id", "at", normal_line(F.col("line")).alias("line")).where("line <> ''")
     rows = rows.select("doc_id", "at", F.xxhash64("line").alias("line"), _words("line").alias("every"))
     longest_first = "transform(every, word -> shiftleft(255L - least(octet_length(word), 255), 48) | (xxhash64(word) & 281474976710655L))"
-    rows = rows.select("doc_id", "at", "line", F.size("every").alias("words"), F.sort_array(F.array_distinct(F.expr(longest_first))).alias("every")).where("words > 1")
+    rows = rows.select("doc_id", "at", "line", F.size("every").alias("words"), F.sort_array(F.array_distinct(F.expr(longest_first))).alias("every"))
     bits = [F.expr(f"aggregate(every, 0L, (bits, word) -> if((word & 192) = {part << 6}, bits ^ shiftleft(1L, int(word & 63)), bits))") for part in range(len(BITS))]
     blocks = F.when(F.col("words") >= LEAST_WORDS, F.slice("every", 1, _allowed(F.col("words")) + 1))
     return rows.select("doc_id", "at", "line", "words", *[part.alias(name) for part, name in zip(bits, BITS, strict=True)], blocks.alias("blocks"))
@@ -122,8 +125,8 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     All rows and columns stay; ``text`` loses lines, and ``removed_lines`` is added
     or replaced. Earlier means a lower id, then a lower place in the text. Lines are
     alike when they are equal without case, digits and punctuation, or when edits to up
-    to a fifth of their words make them so; all such lines are found. Lines of less than two
-    words always stay. A null text stays null, and rows with a
+    to a fifth of their words make them so; all such lines are found. Lines without anything
+    else than digits and punctuation always stay. A null text stays null, and rows with a
     null id stay as they are. Rows with the same id count as one document.
     """
     lines = settle(_lines(documents, doc_id, text))

@@ -17,7 +17,7 @@ def left(df):
 
 def test_first_occurrence_stays(spark):
     texts = ["Share this page!\nnew words here", "other text\n  SHARE this page 2\nlast", "new words here", "one\none"]
-    assert left(table(spark, texts)) == {0: texts[0], 1: "other text\nlast", 2: "", 3: "one\none"}
+    assert left(table(spark, texts)) == {0: texts[0], 1: "other text\nlast", 2: "", 3: "one"}
 
 
 def test_lines_with_changed_words(spark, monkeypatch):
@@ -67,11 +67,16 @@ def test_all_pairs_at_the_limit(spark, monkeypatch):
     assert [found[i] for i in range(len(found))] == want
 
 
+def test_lines_without_spaces(spark):
+    texts = ["Advertisement\nhouse", "ADVERTISEMENT!\nmouse", "今天天气很好我们去公园", "今天天气很好我们去学园", "明天会下雨", "明天会下雨"]
+    assert left(table(spark, texts)) == {0: texts[0], 1: "mouse", 2: texts[2], 3: "", 4: texts[4], 5: ""}
+
+
 def test_odd_rows(spark):
     df = odd_table(spark)
     found = drop_repeated_lines(df)
     assert found.count() == df.count() and set(df.columns) <= set(found.columns)
     texts = left(df)
     assert [texts[i] for i in range(len(ODD_TEXTS))] == [*ODD_TEXTS[:9], ""]
-    assert texts[10] is None and texts[14] == "one" and texts[16] == ""
+    assert texts[10] is None and texts[14] == "" and texts[16] == ""
     assert drop_repeated_lines(empty_table(spark)).count() == 0
