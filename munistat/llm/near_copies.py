@@ -4,8 +4,10 @@ Each document keeps the lowest hash of its shingles in each of 128 bins, which
 are tokens that two documents share about as often as their shingle sets
 overlap. A run splits all documents by one or two sampled tokens, splits what is
 still large by further ones, and compares what is small pair by pair. Several
-runs with other samples reach the target recall. Documents that may belong
-together are then compared by all of their shingles.
+runs with other samples reach the target recall. The tokens of short documents
+say too little for that, since they come from a few shingles; these documents meet
+by the shingles themselves, which misses none. Documents that may belong together
+are then compared by all of their shingles.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ TILE_ROWS = 512
 TILE_BYTES = 8 << 20
 DEPTH = 6
 RECALL = 0.995
-DOUBTFUL = 0.12
+# Texts of up to so many shingles are compared by them. For others, the share of equal tokens has
+# a standard deviation of up to 0.05 around a similarity of 0.8, and DOUBTFUL is three times that.
+FEW_SHINGLES = 128
+DOUBTFUL = 0.15
 
 
 def shingle_tokens(hashes: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
@@ -47,8 +52,11 @@ def shingle_tokens(hashes: np.ndarray, text: np.ndarray, count: int) -> np.ndarr
     return (mixed(lowest) >> np.uint64(48)).astype("<u2")
 
 
-def _sketches(batches: Batches) -> Batches:
-    """For each document with words: its tokens, and two sums that equal shingle sets share."""
+def _sketches(batches: Batches, most: int) -> Batches:
+    """For each document with words: its tokens, and two sums that equal shingle sets share.
+
+    ``few`` has all shingles, in order, of a document that has ``most`` of them or fewer.
+    """
     for batch in batches:
         at = 0
         for part in slices(batch.column("text")):
@@ -62,15 +70,17 @@ def _sketches(batches: Batches) -> Batches:
             sums = np.zeros((2, len(part)), np.uint64)
             np.add.at(sums[0], text, mixed(hashes))
             np.add.at(sums[1], text, mixed(hashes ^ np.uint64(0x5DEECE66D)))
-            some = np.bincount(text, minlength=len(part)) > 0
+            sizes = np.bincount(text, minlength=len(part))
+            some, ends = sizes > 0, np.cumsum(sizes)
             yield pa.record_batch(
                 [
                     batch.column("doc_id").slice(at, len(part)),
                     pa.array(sums[0].view(np.int64), mask=~some),
                     pa.array(sums[1].view(np.int64), mask=~some),
                     pa.array([t.tobytes() if s else None for t, s in zip(tokens, some, strict=True)], pa.binary()),
+                    pa.array([hashes[end - size : end].tobytes() if 0 < size <= most else None for size, end in zip(sizes, ends, strict=True)], pa.binary()),
                 ],
-                names=["doc_id", "set_a", "set_b", "tokens"],
+                names=["doc_id", "set_a", "set_b", "tokens", "few"],
             )
             at += len(part)
 
@@ -94,7 +104,7 @@ def _children(paths: np.ndarray, tokens: np.ndarray, extra: float) -> tuple[np.n
     return np.concatenate([p for p, _ in found]), np.concatenate([r for _, r in found])
 
 
-def runs_for(recall: float, least: float, depth: int = 3) -> int:
+def runs_for(recall: float, least: float, depth: int = DEPTH) -> int:
     """Runs after which a pair of similarity ``least`` has met with probability ``recall``."""
     extra, meet = 1 / least - 1, 1.0
     for _ in range(depth):
@@ -191,6 +201,40 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return map_batches(together.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
 
 
+def short_links(sketches: DataFrame, least: float) -> DataFrame:
+    """Links ``a``-``b`` that connect all items alike by ``least`` of which one has few shingles.
+
+    Each of two such sets lacks at most a share of 1 - ``least`` of the other's, so the lowest
+    shingle that both have is among the first ones of each, up to that share and one more.
+    """
+
+    def starts(batches: Batches) -> Batches:
+        for batch in batches:
+            sets = [np.frombuffer(few, np.int64) for few in batch.column("few").to_pylist()]
+            sets = [few[: int((1 - least) * len(few) + 1e-9) + 1] for few in sets]
+            items = np.repeat(np.asarray(batch.column("item")), [len(few) for few in sets])
+            yield pa.record_batch({"shingle": np.concatenate([np.empty(0, np.int64), *sets]), "item": items})
+
+    def compare(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "tile"):
+            tile = np.asarray(batch.column("tile"))
+            bounds = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1], [True]]))
+            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+                group = batch.slice(start, end - start)
+                items, block = np.asarray(group.column("item")), np.asarray(group.column("block"))
+                sets = [np.frombuffer(few, np.uint64) for few in group.column("few").to_pylist()]
+                i, j = _alike_sets(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(few) for few in sets]), len(sets), least)
+                once = (block[i] != block[j]) | (group.column("low")[0] == group.column("high")[0])
+                a, b = _links(items, i[once], j[once])
+                yield pa.record_batch({"a": a, "b": b})
+
+    short = sketches.where("few IS NOT NULL").select("item", "few")
+    rows = settle(map_batches(short, starts, "shingle long, item long"))
+    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle")
+    tiles = tiled(rows, "shingle", F.ceil(F.col("size") / TILE_ROWS), "item").join(short, "item").select("tile", "block", "low", "high", "item", "few")
+    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
+
+
 def _exact_links(texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of texts whose shingle sets have a Jaccard similarity of ``least`` or more."""
     hashes, text, done = [], [], 0
@@ -199,24 +243,28 @@ def _exact_links(texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray]
         hashes.append(h)
         text.append(t + done)
         done += len(part)
-    every, text = np.concatenate(hashes), np.concatenate(text)
+    return _alike_sets(np.concatenate(hashes), np.concatenate(text), len(texts), least)
+
+
+def _alike_sets(every: np.ndarray, text: np.ndarray, texts: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The same for hashes ``every``, each of the text with the number in ``text``."""
     order = np.lexsort((text, every))
     every, text = every[order], text[order]
     new = np.ones(len(every), bool)
     new[1:] = (every[1:] != every[:-1]) | (text[1:] != text[:-1])
     every, text = every[new], text[new]
-    sizes = np.bincount(text, minlength=len(texts)).astype(np.float32)
+    sizes = np.bincount(text, minlength=texts).astype(np.float32)
     first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
     count = np.diff(np.append(first, len(every)))
     shared = np.repeat(count, count) > 1
     column = np.repeat(np.cumsum(count > 1) - 1, count)[shared]
     text = text[shared]
-    common = np.zeros((len(texts), len(texts)), np.float32)
-    width = max(64, (4 << 20) // max(1, len(texts)))
+    common = np.zeros((texts, texts), np.float32)
+    width = max(64, (4 << 20) // max(1, texts))
     bounds = np.searchsorted(column, np.arange(0, (column[-1] + 1 if len(column) else 0) + width, width))
     for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         if start < end:
-            present = np.zeros((len(texts), min(width, int(column[end - 1]) - k * width + 1)), np.float32)
+            present = np.zeros((texts, min(width, int(column[end - 1]) - k * width + 1)), np.float32)
             present[text[start:end], column[start:end] - k * width] = 1
             common += present @ present.T
     union = sizes[:, None] + sizes - common
@@ -236,10 +284,11 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     an empty result. A repeated id counts for each of its rows.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    every = settle(map_batches(rows, _sketches, "doc_id long, set_a long, set_b long, tokens binary"))
+    most = int(FEW_SHINGLES / least)  # so that a text of few shingles meets the larger ones that are like it
+    every = settle(map_batches(rows, lambda batches: _sketches(batches, most), "doc_id long, set_a long, set_b long, tokens binary, few binary"))
     distinct = every.where("tokens IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
-    distinct = settle(distinct.agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens")))
-    grouped = components(candidate_links(distinct, least))
+    distinct = settle(distinct.agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"), F.any_value("few").alias("few")))
+    grouped = components(candidate_links(distinct, least).union(short_links(distinct, least)))
     grouped = settle(grouped.union(grouped.select("component", "component").distinct()).join(distinct.select("item", "copies"), "item"))
 
     texts = rows.join(grouped, F.col("doc_id") == F.col("item")).select("item", "component", "copies", "text").dropDuplicates(["item"])
@@ -269,7 +318,7 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     grouped = components(found.select(F.col("item").alias("a"), F.col("other").alias("b")))
     known = distinct.select("set_a", "set_b", "item", "copies").join(links, "item", "left").join(grouped, "item", "left")
     component = F.coalesce("component", "item", "doc_id")
-    return every.drop("tokens").join(known, ["set_a", "set_b"], "left").select(
+    return every.drop("tokens", "few").join(known, ["set_a", "set_b"], "left").select(
         "doc_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),

@@ -61,6 +61,20 @@ def test_documents_with_changed_words(spark, monkeypatch):
     check_documents(table(spark, texts))
 
 
+def test_short_documents_at_the_limit(spark):
+    rng = random.Random(12)
+    base = [prose(rng, rng.randrange(12, 40)) for _ in range(400)]
+    cut = [" ".join(t.split()[: -((len(t.split()) - 4) // 5)]) for t in base]
+    check_documents(table(spark, base + cut))
+
+
+def test_runs_reach_the_recall_at_full_depth():
+    least, meet = 0.8, 1.0
+    for _ in range(near_module.DEPTH):
+        meet = 1 - (1 - least * meet) * (1 - (1 / least - 1) * least * meet)
+    assert 1 - (1 - meet) ** near_module.runs_for(near_module.RECALL, least) >= near_module.RECALL
+
+
 def test_odd_documents(spark):
     check_documents(odd_table(spark).where("doc_id IS NOT NULL"))
     unnamed = near_copies(odd_table(spark)).where("doc_id IS NULL").collect()
