@@ -14,6 +14,7 @@ from munistat.llm.languages import fit_languages, identify_languages
 from munistat.llm.lines import drop_repeated_lines
 from munistat.llm.mixing import mix
 from munistat.llm.near_copies import near_copies
+from munistat.llm.neighbours import nearest_vectors
 from munistat.llm.packing import pack
 from munistat.llm.passages import shared_passages
 from munistat.llm.sharding import shard_evenly
@@ -73,6 +74,11 @@ def vector_link_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")
+
+
 def near_copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicates every document has, and the group that they form."""
     return near_copies(documents(spark, tables_dir))
