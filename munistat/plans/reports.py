@@ -13,11 +13,13 @@ Parquet scans, so each job reads only the columns and row groups it needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from munistat.functions.geometry import AREA_SCALE
 from munistat.operators import boundaries as boundary_ops
 from munistat.operators import census as census_ops
 from munistat.operators import municipal, provinces
+from munistat.operators.outlines import merged_areas
 from munistat.sources import tables
 
 # Province of the density question: Madrid.
@@ -192,6 +194,13 @@ def boundary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boundary_ops.boundary_changes(tables.boundaries(spark, tables_dir))
 
 
+def province_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipalities of the census year merged into one outline per province."""
+    layer = municipal.boundaries_of(tables.boundaries(spark, tables_dir))
+    merged = merged_areas(layer.withColumn("cpro", F.left("id_ine", F.lit(2))), "cpro")
+    return merged.withColumnRenamed("areas", "munis")
+
+
 def unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality codes held by more than one feature of a vintage."""
     return boundary_ops.unique_key_check(tables.boundaries(spark, tables_dir))
