@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from munistat.sources.scratch import scratch_folder, settle
 from munistat.sources.workers import ship_package
 
+__all__ = ["Batches", "map_batches", "scratch_folder", "settle", "slices", "whole_groups"]
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -20,31 +22,6 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder path that every executor can reach.
-
-    It lies in the folder that ``spark.checkpoint.dir`` names, or in the
-    warehouse where that setting is absent. Spark's file system layer deletes
-    it when the application ends.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    folder = f"{root.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return folder
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` written once as a Parquet table in a scratch folder, and read from there.
-
-    Later steps then neither compute it again nor depend on shuffle files of
-    executors that may be lost.
-    """
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def slices(array: pa.Array, most_bytes: int = 1 << 20, most_rows: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string array with at most ``most_rows`` rows and ``most_bytes`` of text each, or one row."""
     if len(array) == 0:
