@@ -4,13 +4,17 @@ Inputs are Parquet files named after their table (``census_sections``,
 ``boundaries``, ``provinces``, ``indicator_codes``) in one folder. Outputs are
 written as Parquet tables under a *table store*: a folder that must be
 readable and writable from every executor (the session's warehouse folder by
-default). A table is the folder ``<store>/<name>``.
+default). A table is the folder ``<store>/<name>``, and each content it has had is
+a version in a folder of its own there. A version counts from the moment it is
+marked as valid, which is one step; a job that breaks off at any point leaves the table as it was.
+Versions replaced stay, so that those who still read them can go on; delete old ones at leisure.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +51,10 @@ class DuplicateKeyError(ValueError):
     """A table that must have a unique key holds a repeated key."""
 
 
+# A file of this name in a version's folder makes the version valid.
+VALID = "_VALID"
+
+
 @dataclass(frozen=True)
 class TableStore:
     """A folder of Parquet tables, one sub-folder per table."""
@@ -56,75 +64,92 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _versions(self, spark: SparkSession, name: str) -> list[str]:
+        """Folders of the valid versions, the oldest first."""
+        found = _hadoop_path(spark, f"{self.path(name)}/v*/{VALID}")
+        marks = _file_system(spark, found).globStatus(found) or []
+        return sorted(f"{self.path(name)}/{m.getPath().getParent().getName()}" for m in marks)
+
+    def folder(self, spark: SparkSession, name: str) -> str:
+        """The folder of the table's present version."""
+        versions = self._versions(spark, name)
+        if not versions:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return versions[-1]
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return spark.read.parquet(self.folder(spark, name))
 
     def name_in_sql(self, spark: SparkSession, name: str) -> None:
-        """Makes the stored table known to SQL statements by its name; a temporary view of that name goes."""
+        """Makes the stored table's present version known to SQL statements by its name; a temporary view of that name goes."""
+        folder = self.folder(spark, name)
         spark.catalog.dropTempView(name)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{self.path(name)}'")
-        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{self.path(name)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
 
+    def _write_version(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> str:
+        """The folder of a new version, not yet valid, that sorts behind all others."""
+        last = max((int(v.rsplit("/v", 1)[1].split("-")[0]) for v in self._versions(df.sparkSession, name)), default=0)
+        folder = f"{self.path(name)}/v{last + 1:09d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+        return folder
+
     def append(self, df: DataFrame, name: str) -> None:
         """Adds the rows, creating the table when absent. Nothing is deduplicated."""
-        df.write.mode("append").parquet(self.path(name))
+        if self._versions(df.sparkSession, name):
+            df.write.mode("append").parquet(self.folder(df.sparkSession, name))
+        else:
+            self.overwrite(df, name)
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
+    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Replaces the table's content with the rows of ``df``."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        _mark_valid(df.sparkSession, self._write_version(df, name, partition_by))
 
     def create(self, df: DataFrame, name: str) -> None:
         """Writes a new table; an existing one is an error."""
-        df.write.mode("errorifexists").parquet(self.path(name))
+        if self._versions(df.sparkSession, name):
+            raise FileExistsError(f"table {name} exists")
+        self.overwrite(df, name)
 
     def replace_validated(self, df: DataFrame, name: str, key: str, overwrite: bool = True) -> None:
         """Writes ``df`` as table ``name`` only if ``key`` is unique among non-NULL values.
 
-        The plan runs once, into a staging table beside the target. The key
-        is checked on the staged rows (reading only the key column), and the
-        old table is replaced only when the check passes; otherwise it stays
-        as it was and :class:`DuplicateKeyError` is raised. With
+        The rows are written once, as a new version. The key is checked on them
+        (reading only the key column), and only then does the version become valid;
+        otherwise the table stays as it was and :class:`DuplicateKeyError` is raised. With
         ``overwrite=False`` an existing table is an error.
         """
         spark = df.sparkSession
-        if not overwrite and _exists(spark, self.path(name)):
+        if not overwrite and self._versions(spark, name):
             raise FileExistsError(f"table {name} exists")
-        staging = self.path(f"_staging_{name}_{uuid.uuid4().hex}")
-        try:
-            df.write.mode("errorifexists").parquet(staging)
-        except Exception:
-            _remove_own_folder(spark, staging)
-            raise
-        staged = spark.read.parquet(staging)
-        repeated = (
-            staged.select(key)
-            .where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .limit(5)
-            .collect()
-        )
+        folder = self._write_version(df, name, ())
+        counted = spark.read.parquet(folder).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        repeated = counted.where("n > 1").limit(5).collect()
         if repeated:
-            _remove_own_folder(spark, staging)
+            _remove_own_folder(spark, folder)
             shown = ", ".join(f"{r[key]} ({r['n']} rows)" for r in repeated)
             raise DuplicateKeyError(f"table {name} would repeat {key}: {shown}")
-        staged.write.mode("overwrite" if overwrite else "errorifexists").parquet(self.path(name))
-        _remove_own_folder(spark, staging)
+        _mark_valid(spark, folder)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, hadoop_path):
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _mark_valid(spark: SparkSession, folder: str) -> None:
+    mark = _hadoop_path(spark, f"{folder}/{VALID}")
+    _file_system(spark, mark).create(mark, False).close()
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a staging folder this process created, through the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    """Deletes the folder of a version that this process has just written, through the path's own file system."""
+    hadoop_path = _hadoop_path(spark, path)
+    _file_system(spark, hadoop_path).delete(hadoop_path, True)
 
 
 def default_store(spark: SparkSession, database: str = "munistat") -> TableStore:

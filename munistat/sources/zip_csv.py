@@ -16,8 +16,8 @@ dropped. Every value is text exactly as written; empty fields (quoted or not)
 are NULL, and so are the fields that a short line lacks at its end. A line with
 too many fields fails the scan.
 
-A deflated member can only be decompressed from its start, so one task reads it
-whole. Convert large archives to Parquet once (the census load does) and query that.
+Several tasks read a large plain file when :func:`read_zip_csv` opens it. A deflated
+member can only be decompressed from its start, so one task reads it whole. Convert large archives to Parquet once (the census load does) and query that.
 Archive paths must be readable from every executor: local or shared-mount
 paths, or any URI that ``pyarrow.fs`` opens (``s3://``, ``gs://``, ``hdfs://``).
 
@@ -39,6 +39,8 @@ Options:
     Text encoding of the members (default ``utf-8``).
 ``delimiter``
     Field delimiter (default ``,``).
+``starts``
+    JSON object that gives, for plain files that several tasks should read, the places where their parts begin.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ from __future__ import annotations
 import csv
 import glob
 import io
+import json
 import os
 import re
 import zipfile
@@ -57,6 +60,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+from munistat.sources.csv_parts import PART_BYTES, Span, record_starts
+
 FORMAT = "zipcsv"
 
 # Bytes parsed at once; a record must fit.
@@ -105,10 +110,12 @@ def read_header(stream, encoding: str, delimiter: str) -> list[str]:
 
 @dataclass(frozen=True)
 class MemberPartition(InputPartition):
-    """One member of an archive, or a plain file."""
+    """One member of an archive, or a plain file or the part of it between two places."""
 
     archive: str
     member: str
+    start: int = 0
+    end: int | None = None
 
 
 def is_plain(path: str) -> bool:
@@ -116,11 +123,11 @@ def is_plain(path: str) -> bool:
 
 
 @contextmanager
-def open_member(archive: str, member: str) -> Iterator:
-    """The bytes of a member as a stream."""
+def open_member(archive: str, member: str, start: int = 0, end: int | None = None) -> Iterator:
+    """The bytes of a member, or of a part of a plain file, as a stream."""
     with open_binary(archive) as f:
         if is_plain(archive):
-            yield f
+            yield f if end is None else Span(f, start, end)
         else:
             with zipfile.ZipFile(f) as z, z.open(member) as m:
                 yield m
@@ -136,6 +143,7 @@ class _Options:
     encoding: str
     delimiter: str
     required: list[str]
+    starts: dict[str, list[int]]
 
     @staticmethod
     def parse(options: dict) -> "_Options":
@@ -153,6 +161,7 @@ class _Options:
             encoding=options.get("encoding", "utf-8"),
             delimiter=options.get("delimiter", ","),
             required=[c for c in (s.strip().lower() for s in options.get("requiredColumns", "").split(",")) if c],
+            starts=json.loads(options.get("starts", "{}")),
         )
 
 
@@ -213,7 +222,14 @@ class ZipCsvReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self) -> list[MemberPartition]:
-        return _list_members(self.opts)
+        found = []
+        for member in _list_members(self.opts):
+            starts = self.opts.starts.get(member.archive)
+            if starts:
+                found += [MemberPartition(member.archive, member.member, a, b) for a, b in zip(starts, starts[1:], strict=False)]
+            else:
+                found.append(member)
+        return found
 
     def read(self, partition: MemberPartition):
         import pyarrow as pa
@@ -256,10 +272,10 @@ class ZipCsvReader(DataSourceReader):
             short.clear()
             return batch_of([pa.array([r[i] or None if i < len(r) else None for r in rows], pa.string()) for i in range(len(header))], len(rows))
 
-        with open_member(partition.archive, partition.member) as m:
+        with open_member(partition.archive, partition.member, partition.start, partition.end) as m:
             reader = pacsv.open_csv(
                 m,
-                read_options=pacsv.ReadOptions(column_names=slots, skip_rows=1, encoding=opts.encoding, block_size=BLOCK_BYTES, use_threads=False),
+                read_options=pacsv.ReadOptions(column_names=slots, skip_rows=int(partition.start == 0), encoding=opts.encoding, block_size=BLOCK_BYTES, use_threads=False),
                 parse_options=pacsv.ParseOptions(delimiter=opts.delimiter, newlines_in_values=True, invalid_row_handler=set_aside),
                 convert_options=pacsv.ConvertOptions(
                     column_types={s: pa.string() for s in slots}, null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=True
@@ -282,6 +298,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ZipCsvDataSource)
 
 
+def _starts(spark: SparkSession, path: str, encoding: str, delimiter: str, part_bytes: int) -> dict[str, list[int]]:
+    """Where the parts of the large plain files begin, and their ends. Only encodings that keep ASCII bytes allow parts."""
+    found = {}
+    for file in expand_paths(path) if "a,\n\"".encode(encoding) == b'a,\n"' else ():
+        if is_plain(file):
+            with open_binary(file) as f:
+                size = f.seek(0, io.SEEK_END) or f.tell()
+            if size > part_bytes:
+                found[file] = [*record_starts(spark, file, size, open_binary, delimiter, part_bytes), size]
+    return found
+
+
 def read_zip_csv(
     spark: SparkSession,
     path: str,
@@ -291,16 +319,18 @@ def read_zip_csv(
     member_pattern: str | None = None,
     encoding: str = "utf-8",
     required: list[str] | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Reads CSV files, plain or in ZIP archives, as text columns bound by header name.
 
-    Fails if a member lacks one of the ``required`` columns.
+    Fails if a member lacks one of the ``required`` columns. A plain file of more than
+    ``part_bytes`` is read by several tasks.
     """
     register(spark)
     reader = spark.read.format(FORMAT).option("path", path).option("encoding", encoding)
     if required is not None:
         reader = reader.option("requiredColumns", ",".join(required))
-    reader = reader.option("memberColumn", member_column or "")
+    reader = reader.option("memberColumn", member_column or "").option("starts", json.dumps(_starts(spark, path, encoding, ",", part_bytes)))
     if members is not None:
         reader = reader.option("members", ",".join(members))
     if header_from is not None:

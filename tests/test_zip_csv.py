@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import tempfile
 import zipfile
 
 import pytest
 
 from munistat.functions.codes import CENSUS_MEMBERS
-from munistat.plans.loads import load_census_archive, read_census_archive
+from munistat.plans.loads import load_census_archive, load_census_deliveries, read_census_archive
 from munistat.sources.tables import TableStore
 from munistat.sources.zip_csv import read_zip_csv
 
@@ -158,3 +161,35 @@ def test_plain_files_load_like_archives_and_append(spark):
     plain, rows = load_census_archive(spark, f"{folder}/*.csv", store)
     assert rows == 19 and _rows(plain, plain.columns) == want
     assert load_census_archive(spark, archive, store, overwrite=False)[1] == 38
+
+
+def test_large_plain_file_is_read_by_several_tasks(spark):
+    # Made-up records for the test: quoted line breaks, stray and doubled quotes, short lines.
+    fields = ["x", '"two\nlines"', '"""so"", he said\n\n"', 'a 5" pipe', '""', "", '","', "é" * 30, '"' + "long\n" * 40 + '"']
+    rng = random.Random(1)
+    text = "id,first,second\n" + "".join(f"{i},{rng.choice(fields)},{rng.choice(fields)}\n" for i in range(800))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "plain.csv")
+    with open(path, "w", newline="") as f:
+        f.write(text)
+    want = [tuple(v or None for v in row) for row in csv.reader(io.StringIO(text, newline=""))][1:]
+    for part_bytes in (300, 1777, 10_000, 1 << 30):
+        df = read_zip_csv(spark, path, member_column=None, part_bytes=part_bytes)
+        assert (df.rdd.getNumPartitions() > 4) == (part_bytes < 1 << 20)
+        assert sorted(map(tuple, df.collect()), key=lambda r: int(r[0])) == want
+
+
+def test_deliveries_share_the_columns_of_the_sample(spark):
+    archive = _archive({CENSUS_MEMBERS[0]: "cpro,cmun,t1_1\n01,001,1\n", CENSUS_MEMBERS[8]: "cpro,cmun,t1_1,notas\n09,009,9,see below\n"})
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in (10, 11):
+        with open(os.path.join(folder, CENSUS_MEMBERS[i]), "w") as f:
+            f.write(f"NOTAS,CMUN,CPRO,T1_1,OTHER\n,001,{i},{i},x\nlate,002,{i},{i},x\n")
+    store = TableStore(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    parts = [(archive, [CENSUS_MEMBERS[0], CENSUS_MEMBERS[8]]), (f"{folder}/*.csv", CENSUS_MEMBERS[10:12])]
+    for _ in range(2):
+        table, counts = load_census_deliveries(spark, parts, store, sample=CENSUS_MEMBERS[8])
+        assert counts == [2, 6] and "other" not in table.columns
+        assert _rows(table, ["cpro", "t1_1", "notas"]) == sorted([("01", "1", None), ("09", "9", "see below"), ("10", "10", None), ("10", "10", "late"), ("11", "11", None), ("11", "11", "late")], key=repr)
+    with pytest.raises(Exception, match="ccaa13"):
+        load_census_deliveries(spark, [parts[0], (f"{folder}/*.csv", CENSUS_MEMBERS[10:13])], store, sample=CENSUS_MEMBERS[8])
