@@ -18,6 +18,7 @@ from munistat.operators import census as census_ops
 from munistat.operators import municipal, provinces
 from munistat.plans import loads
 from munistat.sources import tables
+from munistat.sources.geojson import read_map_files, write_map_files
 from munistat.sources.tables import TableStore, as_store
 
 CENSUS_TABLE = "census_data_2011"
@@ -54,6 +55,21 @@ def census_stats(spark: SparkSession, tables_dir: str, store: TableStore | str |
     return store_census_stats(tables.census_sections(spark, tables_dir), tables.boundaries(spark, tables_dir), store)
 
 
+MAP_FOLDER = "municipal_maps"
+MAP_PROPERTIES = ["muni_id", "muni_name", "total_pop", "ed_uni_pop"]
+
+
+def municipal_map_export(spark: SparkSession, tables_dir: str, store: TableStore | str | None = None) -> DataFrame:
+    """Publishes the municipal table as one GeoJSON file per province, and returns what the files hold.
+
+    Files of an earlier run are replaced, those of provinces that are gone included.
+    """
+    target = as_store(spark, store)
+    stats, folder = census_stats(spark, tables_dir, target), target.path(MAP_FOLDER)
+    write_map_files(stats, folder, "prov_id", "muni_id", MAP_PROPERTIES)
+    return read_map_files(spark, folder, "prov_id", stats.schema["prov_id"].dataType, stats.select(*MAP_PROPERTIES).schema)
+
+
 @dataclass(frozen=True)
 class BuildResult:
     """Tables and answers of a whole build."""
