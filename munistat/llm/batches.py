@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from munistat.sources.scratch import scratch_folder, settle
 from munistat.sources.workers import ship_package
 
-__all__ = ["Batches", "map_batches", "scratch_folder", "settle", "slices", "whole_groups"]
+__all__ = ["Batches", "map_batches", "scratch_folder", "settle", "slices", "unused_names", "whole_groups"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,6 +22,16 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until no column of ``df`` has it in any case."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def slices(array: pa.Array, most_bytes: int = 1 << 20, most_rows: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string array with at most ``most_rows`` rows and ``most_bytes`` of text each, or one row."""
     if len(array) == 0:

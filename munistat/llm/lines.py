@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munistat.llm.batches import settle
+from munistat.llm.batches import settle, unused_names
 from munistat.llm.components import components
 from munistat.llm.near_copies import tiled
 
@@ -100,10 +100,10 @@ def _groups(documents: DataFrame, lines: DataFrame, distinct: DataFrame, doc_id:
     return components(links.union(more))
 
 
-def _one_character_a_word(line: str) -> F.Column:
-    """A string with one character, out of 36,864, for each word, so that edits count words."""
-    codes = F.transform(_words(line), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x9000)) + 0x1000))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+def _numbered(words: str, known: str) -> F.Column:
+    """A string with one character for each word: its place among the ``known`` ones, the same for all others."""
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
 def _similar(documents: DataFrame, pairs: DataFrame, distinct: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -112,11 +112,12 @@ def _similar(documents: DataFrame, pairs: DataFrame, distinct: DataFrame, doc_id
     places = wanted.groupBy(F.col("first.doc_id").alias("in_doc")).agg(F.collect_list(F.struct("line", "first.at")).alias("places"))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.split(text, "\n").alias("lines")).join(places, F.col("doc_id") == F.col("in_doc"))
     found = texts.select("lines", F.explode("places").alias("place")).select(F.col("place.line").alias("line"), normal_line(F.get("lines", F.col("place.at"))).alias("words"))
-    found = settle(found.where(F.xxhash64("words") == F.col("line")).select("line", _one_character_a_word("words")).dropDuplicates(["line"]))
+    found = settle(found.where(F.xxhash64("words") == F.col("line")).select("line", F.transform(_words("words"), lambda word: F.xxhash64(word))).dropDuplicates(["line"]))
     both = pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
-    longer, shorter = F.greatest(F.length("words_a"), F.length("words_b")), F.least(F.length("words_a"), F.length("words_b"))
-    both = both.withColumn("allowed", _allowed(longer)).where(longer - shorter <= F.col("allowed"))
-    return both.where("levenshtein(words_a, words_b, allowed) >= 0").select("a", "b")
+    longer, shorter = F.greatest(F.size("words_a"), F.size("words_b")), F.least(F.size("words_a"), F.size("words_b"))
+    both = both.withColumn("allowed", _allowed(longer)).where(longer - shorter <= F.col("allowed")).withColumn("known", F.array_distinct("words_b"))
+    # Each pair numbers its own words, so that unlike words never count as equal and edits count words.
+    return both.where(F.levenshtein(_numbered("words_a", "known"), _numbered("words_b", "known")) <= F.col("allowed")).select("a", "b")
 
 
 def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,9 +139,10 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     grouped = grouped.join(firsts, "component").select("line", "stays")
     repeated = distinct.join(grouped, "line", "left").where("rows > 1 OR stays IS NOT NULL").select("line", F.coalesce("stays", "first").alias("stays"))
     dropped = lines.select("line", "doc_id", "at").join(repeated, "line").where(F.struct("doc_id", "at") != F.col("stays"))
-    dropped = dropped.groupBy(F.col("doc_id").alias("line_doc_id")).agg(F.collect_set("at").alias("line_places"))
-    joined = documents.join(dropped, F.col(doc_id) == F.col("line_doc_id"), "left")
-    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("line_places", at))
-    columns = {text: F.when(F.col("line_places").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))}
-    columns["removed_lines"] = F.coalesce(F.size("line_places"), F.lit(0))
-    return joined.withColumns(columns).drop("line_doc_id", "line_places")
+    owner, places = unused_names(documents, "line_doc_id", "line_places")
+    dropped = dropped.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set("at").alias(places))
+    joined = documents.join(dropped, F.col(doc_id) == F.col(owner), "left")
+    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(places, at))
+    columns = {text: F.when(F.col(places).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))}
+    columns["removed_lines"] = F.coalesce(F.size(places), F.lit(0))
+    return joined.withColumns(columns).drop(owner, places)

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from munistat.llm import lines as module
 from munistat.llm.lines import drop_repeated_lines
 
@@ -67,6 +69,18 @@ def test_all_pairs_at_the_limit(spark, monkeypatch):
     assert [found[i] for i in range(len(found))] == want
 
 
+def test_unlike_words_never_count_as_equal(spark):
+    # Words chosen so that hashes of 15 or 16 bits of them agree.
+    rows = spark.range(400_000).selectExpr("translate(id, '0123456789', 'abcdefghij') AS word").selectExpr("word", "pmod(xxhash64(word), 36864) AS code")
+    same = [r.words for r in rows.groupBy("code").agg(F.collect_list("word").alias("words")).where("size(words) > 3").limit(40).collect()]
+    rng = random.Random(6)
+    texts = []
+    for a, b, c, d in (words[:4] for words in same):
+        shared = [prose(rng, 1).translate(LETTERS) for _ in range(3)]
+        texts += [" ".join([*shared, a, b]), " ".join([*shared, c, d])]
+    assert left(table(spark, texts).withColumn("line_places", F.lit(1))) == dict(enumerate(texts))
+
+
 def test_lines_without_spaces(spark):
     texts = ["Advertisement\nhouse", "ADVERTISEMENT!\nmouse", "今天天气很好我们去公园", "今天天气很好我们去学园", "明天会下雨", "明天会下雨"]
     assert left(table(spark, texts)) == {0: texts[0], 1: "mouse", 2: texts[2], 3: "", 4: texts[4], 5: ""}
