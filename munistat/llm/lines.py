@@ -117,7 +117,8 @@ def _similar(documents: DataFrame, pairs: DataFrame, distinct: DataFrame, doc_id
     longer, shorter = F.greatest(F.size("words_a"), F.size("words_b")), F.least(F.size("words_a"), F.size("words_b"))
     both = both.withColumn("allowed", _allowed(longer)).where(longer - shorter <= F.col("allowed")).withColumn("known", F.array_distinct("words_b"))
     # Each pair numbers its own words, so that unlike words never count as equal and edits count words.
-    return both.where(F.levenshtein(_numbered("words_a", "known"), _numbered("words_b", "known")) <= F.col("allowed")).select("a", "b")
+    both = both.select("a", "b", "allowed", *[_numbered(words, "known").alias(words) for words in ("words_a", "words_b")])
+    return both.where("levenshtein(words_a, words_b, allowed) >= 0").select("a", "b")
 
 
 def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
