@@ -87,6 +87,7 @@ def test_conversations_in_many_blocks(spark, monkeypatch):
 
 
 def test_odd_turns(spark):
+    # Turns made up for the test.
     rows = [(1, None, None, None), (1, None, "user", "Hi."), (1, 3, "user", "Hi."), (1, 3, "user", "Hi."), (1, 9, "assistant", "Yes.")]
     rows += [(None, 1, "system", "Be brief."), (None, 2, "", "?"), (2, None, "assistant", "é" * 50_000 + "."), (3, 1, "system", "Alone.")]
     check(spark, rows)
