@@ -25,7 +25,7 @@ QUERIES_A_TASK = 4096
 #: Neighbours of a node in an upper layer; the lowest layer keeps twice as many.
 LINKS = 16
 #: Nodes that a search keeps in view while the graph is built, and when it is asked.
-BUILD_WIDTH, SEARCH_WIDTH = 64, 128
+BUILD_WIDTH, SEARCH_WIDTH = 64, 256
 #: Nodes of the view whose neighbours are looked at in one step.
 AT_A_STEP = 4
 
@@ -74,9 +74,10 @@ def view(vectors: np.ndarray, links: np.ndarray, points: np.ndarray, entries: np
     return nodes, distance
 
 
-def spread(vectors: np.ndarray, nodes: np.ndarray, distance: np.ndarray, most: int) -> np.ndarray:
+def spread(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarray, distance: np.ndarray, most: int) -> np.ndarray:
     """Of each sorted list of nodes, those nearer to its own point than to any taken before, as the layer's links."""
     rows = vectors[nodes]
+    rows -= points[:, None]  # Else rounding hides the distances within a dense cluster.
     lengths = np.einsum("ijk,ijk->ij", rows, rows)
     between = lengths[:, :, None] + lengths[:, None] - 2 * (rows @ rows.transpose(0, 2, 1))
     taken = np.zeros(nodes.shape, bool)
@@ -113,7 +114,7 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, new: np.ndarray) -> None:
             some = np.flatnonzero(crowded[at : at + 1024]) + at
             distance = np.where(every[some] < 0, np.inf, _squares(vectors, vectors[nodes[some]], every[some]))
             distance, near = _sorted_by(distance, every[some], width=2 * width)
-            links[nodes[some]] = spread(vectors, near, distance, width)
+            links[nodes[some]] = spread(vectors, vectors[nodes[some]], near, distance, width)
 
 
 def layer_sizes(count: int) -> list[int]:
@@ -142,7 +143,7 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
             if own:
                 every = np.concatenate([distance, apart], 1), np.concatenate([nodes, peers], 1)
                 distance, nodes = _sorted_by(*every, width=BUILD_WIDTH)
-                links[new] = spread(vectors, np.where(np.isfinite(distance), nodes, -1), distance, links.shape[1])
+                links[new] = spread(vectors, points, np.where(np.isfinite(distance), nodes, -1), distance, links.shape[1])
                 _link_back(vectors, links, new)
         start = stop
     return layers
