@@ -33,6 +33,10 @@ RECALL = 0.995
 # a standard deviation of up to 0.05 around a similarity of 0.8, and DOUBTFUL is three times that.
 FEW_SHINGLES = 128
 DOUBTFUL = 0.15
+# Tokens are compared by so few bits that one in 16 unlike ones counts as equal.
+BRIEF_BITS = 4
+# How many members every item of a crowded shingle meets before the rest is compared.
+HUBS = 3
 
 
 def shingle_tokens(hashes: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
@@ -52,9 +56,16 @@ def shingle_tokens(hashes: np.ndarray, text: np.ndarray, count: int) -> np.ndarr
     return (mixed(lowest) >> np.uint64(48)).astype("<u2")
 
 
+def brief_tokens(tokens: np.ndarray) -> np.ndarray:
+    """The lowest bits of each token, two tokens a byte."""
+    low = (tokens & (2**BRIEF_BITS - 1)).astype(np.uint8)
+    return low[:, ::2] | low[:, 1::2] << BRIEF_BITS
+
+
 def _sketches(batches: Batches, most: int) -> Batches:
     """For each document with words: its tokens, and two sums that equal shingle sets share.
 
+    ``brief`` has some bits of every token, which is enough to compare two documents.
     ``few`` has all shingles, in order, of a document that has ``most`` of them or fewer.
     """
     for batch in batches:
@@ -78,9 +89,10 @@ def _sketches(batches: Batches, most: int) -> Batches:
                     pa.array(sums[0].view(np.int64), mask=~some),
                     pa.array(sums[1].view(np.int64), mask=~some),
                     pa.array([t.tobytes() if s else None for t, s in zip(tokens, some, strict=True)], pa.binary()),
+                    pa.array([t.tobytes() if s else None for t, s in zip(brief_tokens(tokens), some, strict=True)], pa.binary()),
                     pa.array([hashes[end - size : end].tobytes() if 0 < size <= most else None for size, end in zip(sizes, ends, strict=True)], pa.binary()),
                 ],
-                names=["doc_id", "set_a", "set_b", "tokens", "few"],
+                names=["doc_id", "set_a", "set_b", "tokens", "brief", "few"],
             )
             at += len(part)
 
@@ -125,7 +137,10 @@ def _pairs(sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(lefts), np.concatenate(rights)
 
 
-def _alike(tokens: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> np.ndarray:
+def _alike(brief: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> np.ndarray:
+    """Whether rows i and j of brief tokens agree as often as documents of similarity ``least`` do."""
+    least += (1 - least) / 2**BRIEF_BITS
+    tokens = np.concatenate([brief & (2**BRIEF_BITS - 1), brief >> BRIEF_BITS], 1)
     near = np.empty(len(i), bool)
     for at in range(0, len(i), 1 << 14):
         part = slice(at, at + (1 << 14))
@@ -178,7 +193,8 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
             i, j = _pairs(np.diff(np.append(starts, len(tile))), starts)
             once = (low[i] == high[i]) | (block[i] != block[j])
             i, j = i[once], j[once]
-            near = _alike(_tokens(batch.column("tokens")), i, j, loose)
+            brief = np.frombuffer(b"".join(batch.column("brief").to_pylist()), np.uint8).reshape(len(items), -1)
+            near = _alike(brief, i, j, loose)
             a, b = _links(items, i[near], j[near])
             yield pa.record_batch({"a": a, "b": b})
 
@@ -197,7 +213,7 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     for more in ready[1:]:
         buckets = buckets.union(more)
     tiles = tiled(buckets, "path", F.ceil(F.col("size") / TILE_ROWS), "item")
-    together = tiles.join(tokens, "item").select("tile", "block", "low", "high", "item", "tokens")
+    together = tiles.join(sketches.select("item", "brief"), "item").select("tile", "block", "low", "high", "item", "brief")
     return map_batches(together.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
 
 
@@ -206,6 +222,8 @@ def short_links(sketches: DataFrame, least: float) -> DataFrame:
 
     Each of two such sets lacks at most a share of 1 - ``least`` of the other's, so the lowest
     shingle that both have is among the first ones of each, up to that share and one more.
+    The many items of a crowded shingle first meet a few of them, which connects most copies of one
+    text. Of the items that this connects, the largest group is not compared within itself again.
     """
 
     def starts(batches: Batches) -> Batches:
@@ -228,11 +246,45 @@ def short_links(sketches: DataFrame, least: float) -> DataFrame:
                 a, b = _links(items, i[once], j[once])
                 yield pa.record_batch({"a": a, "b": b})
 
+    def meet(batches: Batches) -> Batches:
+        for batch in batches:
+            sets = [[np.frombuffer(few, np.uint64) for few in batch.column(c).to_pylist()] for c in ("few", "hub_few")]
+            common = np.array([len(np.intersect1d(few, hub, assume_unique=True)) for few, hub in zip(*sets, strict=True)], np.int64)
+            every = np.array([len(few) + len(hub) for few, hub in zip(*sets, strict=True)], np.int64) - common
+            yield batch.select(["item", "hub"]).rename_columns(["a", "b"]).filter(pa.array(common >= least * every - 1e-9))
+
     short = sketches.where("few IS NOT NULL").select("item", "few")
     rows = settle(map_batches(short, starts, "shingle long, item long"))
-    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle")
-    tiles = tiled(rows, "shingle", F.ceil(F.col("size") / TILE_ROWS), "item").join(short, "item").select("tile", "block", "low", "high", "item", "few")
-    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
+    rows = settle(rows.join(rows.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle"))
+    tile = ["tile", "block", "low", "high", "item"]
+    tiles = tiled(rows.where(F.col("size") <= TILE_ROWS), "shingle", F.lit(1), "item").select(tile)
+
+    crowded = rows.where(F.col("size") > TILE_ROWS).select("shingle", "item")
+    hubs = crowded.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min_by("item", F.xxhash64("item", F.lit(turn))) for turn in range(HUBS)])).alias("hubs"))
+    met = crowded.join(hubs, "shingle").select("item", F.explode("hubs").alias("hub")).where("item <> hub").distinct()
+    met = met.join(short.toDF("hub", "hub_few"), "hub").join(short, "item").select("item", "hub", "few", "hub_few")
+    links = settle(map_batches(met, meet, "a long, b long"))
+    tiles = tiles.union(_rest_tiles(crowded, components(links)).select(tile)).join(short, "item").select(*tile, "few")
+    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long").union(links)
+
+
+def _rest_tiles(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Tiles as of ``tiled`` for the items of each shingle, but for pairs within its largest group.
+
+    Items outside of that group meet each other and, in pairs of parts, the group.
+    """
+    rows = rows.join(grouped, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    groups = rows.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    sizes = groups.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
+    rows = settle(rows.join(sizes.where("most < all"), "shingle").withColumn("is_main", F.col("component") == F.col("main")))
+    main, rest = (F.ceil(size / TILE_ROWS) for size in (F.col("most"), F.col("all") - F.col("most")))
+    own, others = F.when(F.col("is_main"), main).otherwise(rest), F.when(F.col("is_main"), rest).otherwise(main)
+    across = rows.withColumn("part", F.pmod(F.xxhash64("item"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+    of_main, of_rest = F.when(F.col("is_main"), F.col("part")).otherwise(F.col("other")), F.when(F.col("is_main"), F.col("other")).otherwise(F.col("part"))
+    across = across.withColumn("tile", F.xxhash64("shingle", of_main, of_rest, F.lit("across")))
+    across = across.withColumns({"block": F.col("is_main").cast("long"), "low": F.lit(0).cast("long"), "high": F.lit(1).cast("long")})
+    columns = ["tile", "block", "low", "high", "item"]
+    return across.select(columns).union(tiled(rows.where("NOT is_main"), "shingle", rest, "item").select(columns))
 
 
 def _exact_links(texts: pa.Array, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -285,9 +337,10 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     most = int(FEW_SHINGLES / least)  # so that a text of few shingles meets the larger ones that are like it
-    every = settle(map_batches(rows, lambda batches: _sketches(batches, most), "doc_id long, set_a long, set_b long, tokens binary, few binary"))
+    every = settle(map_batches(rows, lambda batches: _sketches(batches, most), "doc_id long, set_a long, set_b long, tokens binary, brief binary, few binary"))
     distinct = every.where("tokens IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
-    distinct = settle(distinct.agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"), F.any_value("few").alias("few")))
+    sketch = [F.any_value(name).alias(name) for name in ("tokens", "brief", "few")]
+    distinct = settle(distinct.agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), *sketch))
     grouped = components(candidate_links(distinct, least).union(short_links(distinct, least)))
     grouped = settle(grouped.union(grouped.select("component", "component").distinct()).join(distinct.select("item", "copies"), "item"))
 
@@ -318,7 +371,7 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     grouped = components(found.select(F.col("item").alias("a"), F.col("other").alias("b")))
     known = distinct.select("set_a", "set_b", "item", "copies").join(links, "item", "left").join(grouped, "item", "left")
     component = F.coalesce("component", "item", "doc_id")
-    return every.drop("tokens", "few").join(known, ["set_a", "set_b"], "left").select(
+    return every.drop("tokens", "brief", "few").join(known, ["set_a", "set_b"], "left").select(
         "doc_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),

@@ -68,6 +68,16 @@ def test_short_documents_at_the_limit(spark):
     check_documents(table(spark, base + cut))
 
 
+def test_crowded_short_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_module, "TILE_ROWS", 16)
+    rng = random.Random(13)
+    base, opening = prose(rng, 60), prose(rng, 9)
+    texts = [changed(rng, base, rng.randrange(3)) for _ in range(120)]
+    texts += [f"{opening} {prose(rng, rng.randrange(1, 12))}" for _ in range(120)]
+    texts += [f"{text} end" for text in texts[100:140]]
+    check_documents(table(spark, texts))
+
+
 def test_runs_reach_the_recall_at_full_depth():
     least, meet = 0.8, 1.0
     for _ in range(near_module.DEPTH):
