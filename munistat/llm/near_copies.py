@@ -35,8 +35,6 @@ FEW_SHINGLES = 128
 DOUBTFUL = 0.15
 # Tokens are compared by so few bits that one in 16 unlike ones counts as equal.
 BRIEF_BITS = 4
-# How many members every item of a crowded shingle meets before the rest is compared.
-HUBS = 3
 
 
 def shingle_tokens(hashes: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
@@ -217,13 +215,13 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return map_batches(together.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
 
 
-def short_links(sketches: DataFrame, least: float) -> DataFrame:
-    """Links ``a``-``b`` that connect all items alike by ``least`` of which one has few shingles.
+def short_links(sketches: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+    """Links ``a``-``b`` that, with the groups known so far, connect all items alike by ``least`` of which one has few shingles.
 
     Each of two such sets lacks at most a share of 1 - ``least`` of the other's, so the lowest
     shingle that both have is among the first ones of each, up to that share and one more.
-    The many items of a crowded shingle first meet a few of them, which connects most copies of one
-    text. Of the items that this connects, the largest group is not compared within itself again.
+    Shingles that only one of the groups ``grouped`` (``item``, ``component``) has are left out, so
+    that many copies of one text cost no more than few.
     """
 
     def starts(batches: Batches) -> Batches:
@@ -246,37 +244,25 @@ def short_links(sketches: DataFrame, least: float) -> DataFrame:
                 a, b = _links(items, i[once], j[once])
                 yield pa.record_batch({"a": a, "b": b})
 
-    def meet(batches: Batches) -> Batches:
-        for batch in batches:
-            sets = [[np.frombuffer(few, np.uint64) for few in batch.column(c).to_pylist()] for c in ("few", "hub_few")]
-            common = np.array([len(np.intersect1d(few, hub, assume_unique=True)) for few, hub in zip(*sets, strict=True)], np.int64)
-            every = np.array([len(few) + len(hub) for few, hub in zip(*sets, strict=True)], np.int64) - common
-            yield batch.select(["item", "hub"]).rename_columns(["a", "b"]).filter(pa.array(common >= least * every - 1e-9))
-
     short = sketches.where("few IS NOT NULL").select("item", "few")
-    rows = settle(map_batches(short, starts, "shingle long, item long"))
-    rows = settle(rows.join(rows.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle"))
+    rows = map_batches(short, starts, "shingle long, item long").join(grouped, "item", "left")
+    rows = settle(rows.withColumn("component", F.coalesce("component", "item")))
+    sizes = rows.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest"))
+    rows = settle(rows.join(sizes.where("lowest <> highest").select("shingle", "size"), "shingle"))
     tile = ["tile", "block", "low", "high", "item"]
     tiles = tiled(rows.where(F.col("size") <= TILE_ROWS), "shingle", F.lit(1), "item").select(tile)
-
-    crowded = rows.where(F.col("size") > TILE_ROWS).select("shingle", "item")
-    hubs = crowded.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min_by("item", F.xxhash64("item", F.lit(turn))) for turn in range(HUBS)])).alias("hubs"))
-    met = crowded.join(hubs, "shingle").select("item", F.explode("hubs").alias("hub")).where("item <> hub").distinct()
-    met = met.join(short.toDF("hub", "hub_few"), "hub").join(short, "item").select("item", "hub", "few", "hub_few")
-    links = settle(map_batches(met, meet, "a long, b long"))
-    tiles = tiles.union(_rest_tiles(crowded, components(links)).select(tile)).join(short, "item").select(*tile, "few")
-    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long").union(links)
+    tiles = tiles.union(_rest_tiles(rows.where(F.col("size") > TILE_ROWS).drop("size"))).join(short, "item").select(*tile, "few")
+    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), compare, "a long, b long")
 
 
-def _rest_tiles(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+def _rest_tiles(rows: DataFrame) -> DataFrame:
     """Tiles as of ``tiled`` for the items of each shingle, but for pairs within its largest group.
 
     Items outside of that group meet each other and, in pairs of parts, the group.
     """
-    rows = rows.join(grouped, "item", "left").withColumn("component", F.coalesce("component", "item"))
     groups = rows.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     sizes = groups.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
-    rows = settle(rows.join(sizes.where("most < all"), "shingle").withColumn("is_main", F.col("component") == F.col("main")))
+    rows = rows.join(sizes, "shingle").withColumn("is_main", F.col("component") == F.col("main"))
     main, rest = (F.ceil(size / TILE_ROWS) for size in (F.col("most"), F.col("all") - F.col("most")))
     own, others = F.when(F.col("is_main"), main).otherwise(rest), F.when(F.col("is_main"), rest).otherwise(main)
     across = rows.withColumn("part", F.pmod(F.xxhash64("item"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
@@ -341,7 +327,8 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     distinct = every.where("tokens IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
     sketch = [F.any_value(name).alias(name) for name in ("tokens", "brief", "few")]
     distinct = settle(distinct.agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), *sketch))
-    grouped = components(candidate_links(distinct, least).union(short_links(distinct, least)))
+    links = settle(candidate_links(distinct, least))
+    grouped = components(links.union(short_links(distinct, settle(components(links)), least)))
     grouped = settle(grouped.union(grouped.select("component", "component").distinct()).join(distinct.select("item", "copies"), "item"))
 
     texts = rows.join(grouped, F.col("doc_id") == F.col("item")).select("item", "component", "copies", "text").dropDuplicates(["item"])
