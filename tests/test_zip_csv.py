@@ -179,6 +179,16 @@ def test_large_plain_file_is_read_by_several_tasks(spark):
         assert sorted(map(tuple, df.collect()), key=lambda r: int(r[0])) == want
 
 
+def test_large_member_is_read_by_several_tasks(spark):
+    # Made-up records for the test: a quoted line break, a short line.
+    lines = [f'{i},"two\nlines",x\n' if i % 3 else f"{i},y\n" for i in range(600)]
+    archive = _archive({"large.csv": "id,first,second\n" + "".join(lines), "small.csv": "id,second\n600,z\n"})
+    df = read_zip_csv(spark, archive, part_bytes=1000)
+    assert df.rdd.getNumPartitions() > 5
+    want = [("large.csv", i, *(("two\nlines", "x") if i % 3 else ("y", None))) for i in range(600)]
+    assert sorted((m, int(i), a, b) for m, i, a, b in df.collect()) == [*want, ("small.csv", 600, None, "z")]
+
+
 def test_deliveries_share_the_columns_of_the_sample(spark):
     archive = _archive({CENSUS_MEMBERS[0]: "cpro,cmun,t1_1\n01,001,1\n", CENSUS_MEMBERS[8]: "cpro,cmun,t1_1,notas\n09,009,9,see below\n"})
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
