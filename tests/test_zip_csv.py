@@ -13,6 +13,7 @@ import pytest
 
 from munistat.functions.codes import CENSUS_MEMBERS
 from munistat.plans.loads import load_census_archive, load_census_deliveries, read_census_archive
+from munistat.sources.csv_parts import records_in
 from munistat.sources.tables import TableStore
 from munistat.sources.zip_csv import read_zip_csv
 
@@ -203,3 +204,9 @@ def test_deliveries_share_the_columns_of_the_sample(spark):
         assert _rows(table, ["cpro", "t1_1", "notas"]) == sorted([("01", "1", None), ("09", "9", "see below"), ("10", "10", None), ("10", "10", "late"), ("11", "11", None), ("11", "11", "late")], key=repr)
     with pytest.raises(Exception, match="ccaa13"):
         load_census_deliveries(spark, [parts[0], (f"{folder}/*.csv", CENSUS_MEMBERS[10:13])], store, sample=CENSUS_MEMBERS[8])
+
+
+def test_part_that_lies_inside_quotes():
+    assert records_in(b'of ""one"" field\n', True, b",") == (None, True)
+    assert records_in(b'of ""one"" field"\n1,2\n', True, b",") == (18, False)
+    assert records_in(b'1,"2"\n"3\n', False, b",") == (0, True)
