@@ -34,6 +34,13 @@ def test_lines_with_changed_words(spark, monkeypatch):
     assert [found[i] for i in range(len(found))] == texts[:5] + [""] * (len(like) + len(hub)) + texts[-5:]
 
 
+def test_punctuation_does_not_count(spark):
+    marks = "0123456789.,;:!?\"'()[]{}<>|/\\*#-_=+~^&%$@`\t\r"
+    texts = ["plain words", *[f"plain{mark} words" for mark in marks], f"{marks}plain words", "plain\u00a7 words"]
+    found = left(table(spark, texts))
+    assert [found[i] for i in range(len(found))] == ["plain words", *[""] * (len(marks) + 1), texts[-1]]
+
+
 def word_edits(a, b):
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
