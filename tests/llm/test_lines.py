@@ -88,6 +88,13 @@ def test_unlike_words_never_count_as_equal(spark):
     assert left(table(spark, texts).withColumn("line_places", F.lit(1))) == dict(enumerate(texts))
 
 
+def test_a_word_in_common_brings_no_lines_together(spark):
+    words = [[f"{letter}{i}".translate(LETTERS) for letter in "vwxyz"] for i in range(50)]
+    texts = [" ".join([*own[:2], "incomprehensibilities", *own[2:]]) for own in words]
+    blocks = module._lines(table(spark, texts), "doc_id", "text").select(F.explode("blocks").alias("block"))
+    assert blocks.count() == blocks.distinct().count() >= len(texts)
+
+
 def test_lines_without_spaces(spark):
     texts = ["Advertisement\nhouse", "ADVERTISEMENT!\nmouse", "今天天气很好我们去公园", "今天天气很好我们去学园", "明天会下雨", "明天会下雨"]
     assert left(table(spark, texts)) == {0: texts[0], 1: "mouse", 2: texts[2], 3: "", 4: texts[4], 5: ""}
