community_reload: store census lines by member without sorting them

Symptom: Storing the census lines in a folder for each member sorted all rows of a task by member, and spilled those that did not fit its memory.
Evidence: With ten times sf0.1 in one task of a 1.2 GB heap, 260 MB were spilled to disk (1,007 MB in memory), and the sort held 537 MB. In the profiler, which never spilled, the largest task held 193 MB.
Fix: Tasks now write up to 32 member folders at once, so no sort is needed. Rows for further folders are still sorted.
Effect: at 1 GB of input CPU 867 -> 843 s, shuffle 0.00 -> 0.00 GB, spill 2.70 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 906 -> 68 MB; at 6 GB of input CPU 3181 -> 3289 s, shuffle 0.01 -> 0.01 GB, spill 13.24 -> 0.00 GB, read 7.37 -> 7.37 GB, longest task 63 -> 56 s, peak JVM execution memory of a task 906 -> 105 MB; with hot keys, at 1 GB of input CPU 877 -> 883 s, shuffle 0.00 -> 0.00 GB, spill 2.70 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 906 -> 68 MB.

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,9 @@ class DuplicateKeyError(ValueError):
     """A table that must have a unique key holds a repeated key."""
 
 
+# Folders of a partitioned table that one task writes at the same time; rows for further ones are sorted first.
+OPEN_FOLDERS = 32
+
 # A file of this name in a version's folder makes the version valid.
 VALID = "_VALID"
 
@@ -152,6 +156,21 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     _file_system(spark, hadoop_path).delete(hadoop_path, True)
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within it, tasks write up to ``OPEN_FOLDERS`` partition folders at once.
+
+    Otherwise a task first sorts all its rows by folder, and spills those that do not fit its memory.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def default_store(spark: SparkSession, database: str = "munistat") -> TableStore:
     """Tables under the session's warehouse folder, in ``<warehouse>/<database>.db``."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
